@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from txnrisk.functions.schema import STORE_COLUMNS
 from txnrisk.operators import alerts as A
 from txnrisk.operators import reports as R
-from txnrisk.sources.export import export_csv
+from txnrisk.sources.export import export_csv, read_csv_export
 from txnrisk.sources.store import current_predictions
 from txnrisk.sources.tables import PREDICTION_LOG_TABLE, read_table
 from txnrisk.sources.workspace import fingerprint, shared_path
@@ -190,7 +190,7 @@ def fraud_report_export(
     rows = R.fraud_report_rows(current_store(spark, root), hours)
     target = folder or shared_path(spark, "reports")
     path = export_csv(rows, target)
-    return spark.read.schema(rows.schema).option("header", True).csv(path)
+    return read_csv_export(spark, path, rows.schema)
 
 
 def dashboard_refresh(spark: SparkSession, root: str, hours: int = 24) -> DataFrame:

@@ -24,10 +24,28 @@ def export_csv(df: DataFrame, folder: str, name: str | None = None) -> str:
     nothing passes through the driver.
     """
     path = f"{folder.rstrip('/')}/{name or report_name()}"
-    df.write.mode("overwrite").option("header", True).csv(path)
+    (
+        df.write.mode("overwrite")
+        .option("header", True)
+        # Spark's CSV writer trims blanks by default; report values stay as stored.
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
     return path
 
 
+def read_csv_export(spark, path: str, schema) -> DataFrame:
+    """Read an exported report back with its schema, blanks kept."""
+    return (
+        spark.read.schema(schema)
+        .option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
+
+
 def write_holdout(scored: DataFrame, path: str) -> None:
     """Held-out label, prediction and probability of one model, replacing earlier output."""
     (
