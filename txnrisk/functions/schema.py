@@ -73,3 +73,29 @@ TOPIC_SCHEMA = T.StructType(
         T.StructField("timestampType", T.IntegerType(), True),
     ]
 )
+
+
+def _store_type(name: str) -> T.DataType:
+    if name in ("transaction_id", "model", "cc_num"):
+        return T.StringType()
+    if name == "prediction":
+        return T.IntegerType()
+    return dict(HISTORY_FIELDS)[name]
+
+
+STORE_SCHEMA = T.StructType([T.StructField(c, _store_type(c), True) for c in STORE_COLUMNS])
+
+ALERT_SCHEMA = T.StructType(
+    [
+        T.StructField("alert_id", T.StringType(), True),
+        T.StructField("transaction_id", T.StringType(), True),
+        T.StructField("model", T.StringType(), True),
+        T.StructField("cc_num", T.StringType(), True),
+        T.StructField("amt", T.DoubleType(), True),
+        T.StructField("merchant", T.StringType(), True),
+        T.StructField("alert_type", T.StringType(), True),
+        T.StructField("risk_score", T.DoubleType(), True),
+        T.StructField("status", T.StringType(), True),
+        T.StructField("event_time", T.TimestampType(), True),
+    ]
+)

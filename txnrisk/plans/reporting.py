@@ -158,12 +158,16 @@ def alert_generation(spark: SparkSession, root: str) -> DataFrame:
     The alerts are written as one overwritten batch partition, so running the
     job again (or replaying it) leaves exactly one row per alert id.
     """
+    from pyspark.sql import types as T
+
+    from txnrisk.functions.schema import ALERT_SCHEMA
     from txnrisk.sources.store import ALERT_KEY, read_current, write_batch
 
     alerts = A.alerts_from_predictions(current_store(spark, root))
     path = alert_store_path(spark, root)
     write_batch(alerts, path, batch_id=0)
-    stored = read_current(spark, path, ALERT_KEY, [F.col("batch_id").desc()])
+    schema = T.StructType([*ALERT_SCHEMA.fields, T.StructField("batch_id", T.LongType(), True)])
+    stored = read_current(spark, path, ALERT_KEY, [F.col("batch_id").desc()], schema=schema)
     return stored.select(*A.ALERT_COLUMNS)
 
 

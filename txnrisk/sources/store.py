@@ -54,15 +54,28 @@ def write_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet") -
     )
 
 
-def read_log(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    return spark.read.format(fmt).load(path)
+def read_log(spark: SparkSession, path: str, fmt: str = "parquet", schema=None) -> DataFrame:
+    """Read a batch-partitioned log. With ``schema``, a log that has no rows yet
+    (missing folder, or only empty batches) reads as an empty table."""
+    if schema is None:
+        return spark.read.format(fmt).load(path)
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    has_batches = fs.exists(hpath) and any(
+        st.isDirectory() and st.getPath().getName().startswith("batch_id=") for st in fs.listStatus(hpath)
+    )
+    if not has_batches:
+        return spark.createDataFrame([], schema)
+    return spark.read.format(fmt).schema(schema).load(path)
 
 
 def read_current(
-    spark: SparkSession, path: str, keys: Sequence[str], order: Sequence[Column], fmt: str = "parquet"
+    spark: SparkSession, path: str, keys: Sequence[str], order: Sequence[Column], fmt: str = "parquet",
+    schema=None,
 ) -> DataFrame:
     """Latest row per key of a batch-partitioned log."""
-    return latest_by_key(read_log(spark, path, fmt), keys, order)
+    return latest_by_key(read_log(spark, path, fmt, schema), keys, order)
 
 
 def write_cassandra(df: DataFrame, keyspace: str, table: str) -> None:
