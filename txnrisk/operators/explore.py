@@ -114,12 +114,20 @@ def amount_histogram_by_class(labelled: DataFrame, cap: float = 1000.0, bins: in
     ranged = kept.withColumns({"_lo": bounds["lo"], "_hi": bounds["hi"]})
     lo, hi = F.col("_lo"), F.col("_hi")
 
-    def edge(i: int) -> Column:
-        return lo + (hi - lo) * F.lit(float(i)) / F.lit(float(bins))
-
-    bin_expr = F.lit(1)
-    for i in range(1, bins):
-        bin_expr = bin_expr + (F.col("amt") >= edge(i)).cast("int")
+    def edge(i: Column) -> Column:
+        return lo + (hi - lo) * i.cast("double") / F.lit(float(bins))
+
+    # Estimate the bin arithmetically, then correct it by one step so that it
+    # agrees exactly with the reported edges (closed left, last bin closed).
+    amt = F.col("amt")
+    guess = F.least(
+        F.lit(bins), F.greatest(F.lit(1), (F.floor((amt - lo) / (hi - lo) * F.lit(float(bins))) + 1).cast("int"))
+    )
+    bin_expr = (
+        F.when((guess > 1) & (amt < edge(guess - 1)), guess - 1)
+        .when((guess < bins) & (amt >= edge(guess)), guess + 1)
+        .otherwise(guess)
+    )
     counts = ranged.groupBy(LABEL, bin_expr.alias("bin")).agg(
         F.count(F.lit(1)).alias("n"), F.first("_lo").alias("_lo"), F.first("_hi").alias("_hi")
     )
