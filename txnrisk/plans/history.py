@@ -25,7 +25,7 @@ from txnrisk.sources.tables import (
     trim_history_text,
     union_history,
 )
-from txnrisk.sources.workspace import fingerprint, shared_path
+from txnrisk.sources.workspace import fingerprint, run_stamp, shared_path
 
 
 def history_csv_load(spark: SparkSession, root: str) -> DataFrame:
@@ -87,14 +87,16 @@ def amount_percentile_approx(spark: SparkSession, root: str, p: float = 0.99) ->
 def history_quality_check(spark: SparkSession, root: str, quarantine: str | None = None) -> DataFrame:
     """Rows breaking a basic rule, per table, written to a quarantine table.
 
-    The quarantine (default: a shared ``quarantine/history`` folder) is
-    replaced on each run; the returned frame reads it back.
+    Each run writes a new quarantine table, partitioned by source table,
+    under ``quarantine`` (default: the shared ``quarantine/history`` folder);
+    the returned frame reads it back.
     """
     issues = PR.quality_issues(read_table(spark, root, TRAIN_TABLE), TRAIN_TABLE).unionByName(
         PR.quality_issues(read_table(spark, root, TEST_TABLE), TEST_TABLE)
     )
-    target = quarantine or shared_path(spark, "quarantine", "history", fingerprint(root))
-    issues.write.mode("overwrite").partitionBy("table").parquet(target)
+    parent = quarantine or shared_path(spark, "quarantine", "history", fingerprint(root))
+    target = f"{parent.rstrip('/')}/{run_stamp()}"
+    issues.write.partitionBy("table").parquet(target)
     return spark.read.parquet(target).select("table", "row_index", "issue")
 
 
@@ -174,11 +176,11 @@ def exploration_report(spark: SparkSession, root: str, as_of_year: int | None =
         "weekday_share_by_class": E.weekday_share_by_class(labelled),
         "month_share_by_class": E.month_share_by_class(labelled),
     }
-    base = output or shared_path(spark, "exploration", fingerprint(root))
+    base = f"{(output or shared_path(spark, 'exploration', fingerprint(root))).rstrip('/')}/{run_stamp()}"
     rows = []
     for name, df in sections.items():
         path = f"{base}/{name}"
-        df.write.mode("overwrite").parquet(path)
+        df.write.parquet(path)
         rows.append((name, spark.read.parquet(path).count(), path))
     return spark.createDataFrame(rows, "section string, rows bigint, path string")
 

@@ -201,12 +201,15 @@ def dashboard_refresh(spark: SparkSession, root: str, hours: int = 24) -> DataFr
     """Refresh every dashboard view from one copy of the current store.
 
     The current store is computed once and checkpointed to the shared folder
-    (reliable, lineage cut), then each view reads it. Returns one row per
-    view with its name and row count.
+    (reliable, lineage cut), then each view reads it. Each view is written
+    as its own table under a new run folder; returns one row per view with
+    its row count and location.
     """
     from txnrisk.sources.workspace import ensure_checkpoint_dir
 
     ensure_checkpoint_dir(spark)
+    # A reliable checkpoint in the shared folder: every view below reads it,
+    # and a lost executor recomputes nothing upstream of it.
     current = current_store(spark, root).checkpoint(eager=True)
     alerts = A.alerts_from_predictions(current)
     views: dict[str, DataFrame] = {
@@ -219,5 +222,12 @@ def dashboard_refresh(spark: SparkSession, root: str, hours: int = 24) -> DataFr
         "transaction_search": R.transaction_search(current, fraud_only=True),
         "recent_alerts": A.recent_alerts(alerts),
     }
-    out = spark.createDataFrame([(name, df.count()) for name, df in views.items()], "view string, rows bigint")
-    return out
+    from txnrisk.sources.workspace import run_stamp
+
+    base = f"{shared_path(spark, 'dashboard', fingerprint(root))}/{run_stamp()}"
+    rows = []
+    for name, df in views.items():
+        path = f"{base}/{name}"
+        df.write.parquet(path)
+        rows.append((name, spark.read.parquet(path).count(), path))
+    return spark.createDataFrame(rows, "view string, rows bigint, path string")

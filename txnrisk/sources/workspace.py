@@ -47,3 +47,10 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root + "/rdd-checkpoints")
     return root
+
+
+def run_stamp() -> str:
+    """A new folder name for one run's output (UTC time to the microsecond)."""
+    from datetime import datetime, timezone
+
+    return "run-" + datetime.now(timezone.utc).strftime("%Y%m%d%H%M%S%f")
