@@ -212,3 +212,23 @@ def amount_vs_group_avg(df: DataFrame, group_col: str = "category", broadcast_li
         F.col("amt"),
         ratio.alias("ratio"),
     )
+
+
+def align_features(df: DataFrame, required: list[str] | None = None) -> DataFrame:
+    """Add each required model input that ``df`` lacks as a constant 0.0.
+
+    Opt-in only: scoring normally derives every feature through the saved
+    feature stage, and a missing input is an error there.
+    """
+    missing = [c for c in (required or FEATURE_COLUMNS) if c not in df.columns]
+    return df.withColumns({c: F.lit(0.0) for c in missing}) if missing else df
+
+
+def timestamps_to_epoch(df: DataFrame) -> DataFrame:
+    """Replace every timestamp column (with or without time zone) by epoch seconds."""
+    cols = {
+        name: F.unix_seconds(F.col(name).cast("timestamp")) if dtype == "timestamp_ntz" else F.unix_seconds(F.col(name))
+        for name, dtype in df.dtypes
+        if dtype in ("timestamp", "timestamp_ntz")
+    }
+    return df.withColumns(cols) if cols else df
