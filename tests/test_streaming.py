@@ -96,3 +96,15 @@ def test_replay_publish_round_trips(spark, sf0001):
                 assert isinstance(v, float) and math.isnan(v)
             else:
                 assert v == w, (k, v, w)
+
+
+def test_model_scoring_keeps_raw_fields(spark, sf0001, scratch_dir):
+    from txnrisk.functions.schema import STORE_SCHEMA
+    from txnrisk.plans.modeling import ensure_models
+
+    models = ensure_models(spark, sf0001, ("LR",))
+    sink = ScoringBatch(models, scratch_dir + "/store")
+    sink(read_table(spark, sf0001, "txn_messages"), 0)
+    stored = stored_predictions(spark, scratch_dir + "/store")
+    assert stored.schema == STORE_SCHEMA
+    assert stored.count() > 0

@@ -30,6 +30,8 @@ from txnrisk.functions.columns import (
 RAW_FEATURES = ["amt", "lat", "long", "city_pop", "unix_time", "merch_lat", "merch_long"]
 DERIVED_FEATURES = ["trans_date", "hour", "day_of_week", "month", "age", "distance", "amt_vs_category_avg"]
 FEATURE_COLUMNS = RAW_FEATURES + DERIVED_FEATURES
+# The assembler reads imputed copies, so the raw fields of a scored row stay as they were.
+MODEL_INPUTS = [f"f_{c}" for c in FEATURE_COLUMNS]
 LABEL = "is_fraud"
 WEIGHT = "class_weight"
 
@@ -73,8 +75,9 @@ def derive_features(df: DataFrame, means: dict | None, group_col: str = "categor
     """Add the seven derived features to the raw columns.
 
     ``means`` maps a group value to its fitted mean amount. With ``impute``
-    every feature that is null or NaN becomes 0.0 (the scoring and training
-    convention); without it nulls stay null.
+    the model inputs ``f_<feature>`` are added as doubles in which null and
+    NaN become 0.0 (the scoring and training convention); the feature
+    columns themselves keep their nulls.
     """
     t = parse_txn_time("trans_date_trans_time")
     d = utc_date(t)
@@ -98,7 +101,10 @@ def derive_features(df: DataFrame, means: dict | None, group_col: str = "categor
     )
     if impute:
         out = out.withColumns(
-            {c: F.coalesce(F.nanvl(F.col(c).cast("double"), F.lit(0.0)), F.lit(0.0)) for c in FEATURE_COLUMNS}
+            {
+                f: F.coalesce(F.nanvl(F.col(c).cast("double"), F.lit(0.0)), F.lit(0.0))
+                for f, c in zip(MODEL_INPUTS, FEATURE_COLUMNS)
+            }
         )
     return out
 

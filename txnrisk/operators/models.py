@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.operators.features import (
-    FEATURE_COLUMNS,
     LABEL,
+    MODEL_INPUTS,
     WEIGHT,
     TransactionFeatures,
     class_counts,
@@ -64,7 +64,7 @@ def pipeline(name: str) -> Pipeline:
     return Pipeline(
         stages=[
             TransactionFeatures(groupCol="category", impute=True),
-            VectorAssembler(inputCols=FEATURE_COLUMNS, outputCol="features", handleInvalid="keep"),
+            VectorAssembler(inputCols=MODEL_INPUTS, outputCol="features", handleInvalid="keep"),
             classifier(name),
         ]
     )

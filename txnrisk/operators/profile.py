@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.functions.columns import date_epoch_seconds, epoch_seconds, parse_dob, parse_txn_time
 from txnrisk.functions.schema import HISTORY_COLUMNS
+from txnrisk.operators.joins import salted_join
 from txnrisk.operators.ranks import exact_quantiles
 
 
@@ -216,14 +217,14 @@ ISSUE_REPEATED_ROW = "repeated_row"
 ISSUE_CONFLICTING_ID = "conflicting_id"
 
 
-def quality_issues(table: DataFrame, table_name: str) -> DataFrame:
+def quality_issues(table: DataFrame, table_name: str, salt_buckets: int = 16) -> DataFrame:
     """Rule violations of one history table: ``(table, row_index, issue)``.
 
     Row-local rules are plain filters. Repeats and conflicting ids come from
     one aggregation over the 22 columns (each distinct row version with its
     first ``row_index`` and count); copies are combined map-side. The
-    versions are then joined back to the rows; a heavily repeated version is
-    one hot join key, which adaptive execution splits (skew join).
+    versions are then joined back to the rows with salted joins, so a row
+    copied many times is spread over ``salt_buckets`` tasks.
     """
     cols = HISTORY_COLUMNS
     local = table.select(
@@ -238,15 +239,17 @@ def quality_issues(table: DataFrame, table_name: str) -> DataFrame:
 
     versions = table.groupBy(*cols).agg(F.min("row_index").alias("_first"), F.count(F.lit(1)).alias("_n"))
     repeated_versions = versions.where(F.col("_n") > 1)
+    # Copies of one row share every column, trans_num included, so a heavily
+    # copied row is one hot key in both joins below; both are salted.
     repeated = (
-        table.join(repeated_versions, [table[c].eqNullSafe(repeated_versions[c]) for c in cols], "inner")
-        .where(table["row_index"] > repeated_versions["_first"])
-        .select(table["row_index"], F.lit(ISSUE_REPEATED_ROW).alias("issue"))
+        salted_join(table, repeated_versions, cols, "inner", salt_buckets, ["row_index"], null_safe=True)
+        .where(F.col("row_index") > F.col("_first"))
+        .select("row_index", F.lit(ISSUE_REPEATED_ROW).alias("issue"))
     )
     conflicted_ids = versions.groupBy("trans_num").agg(F.count(F.lit(1)).alias("_v")).where(F.col("_v") > 1)
-    conflicting = table.join(conflicted_ids.select("trans_num"), "trans_num", "left_semi").select(
-        "row_index", F.lit(ISSUE_CONFLICTING_ID).alias("issue")
-    )
+    conflicting = salted_join(
+        table, conflicted_ids.select("trans_num"), ["trans_num"], "left_semi", salt_buckets, ["row_index"]
+    ).select("row_index", F.lit(ISSUE_CONFLICTING_ID).alias("issue"))
     return local.unionByName(repeated).unionByName(conflicting).select(
         F.lit(table_name).alias("table"), "row_index", "issue"
     )
