@@ -18,7 +18,7 @@ def _one(spark, expr, schema="x double", rows=((1.0,),)):
     return [r[0] for r in spark.createDataFrame(list(rows), schema).select(expr.alias("v")).collect()]
 
 
-def test_haversine_reference_points(spark):
+def test_haversine_known_distances(spark):
     df = spark.createDataFrame([(0.0, 0.0, 0.0, 0.0), (0.0, 0.0, 1.0, 0.0), (0.0, 0.0, 0.0, 180.0)],
                                "a double, b double, c double, d double")
     got = [r[0] for r in df.select(C.haversine_km("a", "b", "c", "d")).collect()]

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the history jobs, used to test them.
+"""Independent SQL statements (DuckDB dialect) for the history jobs, used to test them.
 
 The statements read the raw ``txn_train`` and ``txn_test`` tables and restate
 each profile or comparison independently of the Spark code.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the split, weighting, feature and
+"""Independent SQL statements (DuckDB dialect) for the split, weighting, feature and
 evaluation jobs, used to test them. Rule models are restated as CASE
 expressions."""
 

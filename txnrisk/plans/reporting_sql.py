@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the reporting jobs, used to test them.
+"""Independent SQL statements (DuckDB dialect) for the reporting jobs, used to test them.
 
 Each statement reads the raw ``prediction_log`` table and restates one view
 independently of the Spark code: latest write per key, then the view.
