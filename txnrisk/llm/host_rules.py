@@ -22,13 +22,14 @@ REPEAT_WINDOW = 8
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
-def _repeated_words(words: list[bytes]) -> int:
+def _repeated_words(words: np.ndarray) -> int:
     """Words inside windows of eight words that occur more than once."""
     if len(words) <= REPEAT_WINDOW:
         return 0
-    _, which, times = np.unique(hash_shingles(hash_words(words), REPEAT_WINDOW),
-                                return_inverse=True, return_counts=True)
-    starts = np.flatnonzero(times[which] > 1)
+    windows = hash_shingles(words, REPEAT_WINDOW)
+    order = np.argsort(windows)
+    same = np.diff(windows[order]) == 0
+    starts = order[np.append(same, False) | np.append(False, same)]
     steps = np.zeros(len(words) + 1, dtype=np.int64)
     steps[starts] += 1
     steps[starts + REPEAT_WINDOW] -= 1
@@ -37,7 +38,7 @@ def _repeated_words(words: list[bytes]) -> int:
 
 def _measure(text: str | None) -> tuple[int, ...]:
     text = text or ""
-    words = text.encode().split()
+    words = hash_words(text.encode())
     lines = [line for line in text.split("\n") if line.strip(GAPS)]
     return (
         len(words),

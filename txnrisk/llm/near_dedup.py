@@ -28,7 +28,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnrisk.llm.text import durable, hash_shingles, hash_words
+from txnrisk.llm.text import distinct, durable, hash_shingles, hash_words
 from txnrisk.sources.tables import read_table
 
 SKETCH_SIZE = 24
@@ -42,8 +42,8 @@ PAIRS_PER_ENTRY = 4
 
 
 def _shingle_set(text: str | None, width: int) -> np.ndarray:
-    words = (text or "").encode().lower().split()  # bytes: only A-Z and ASCII gaps matter
-    return np.unique(hash_shingles(hash_words(words), width))
+    words = hash_words((text or "").encode().lower())  # lower() of bytes changes A-Z only
+    return distinct(hash_shingles(words, width))
 
 
 def _sketch_udf(width: int, k: int):

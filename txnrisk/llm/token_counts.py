@@ -20,11 +20,12 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnrisk.llm.text import REMEMBERED_WORDS
 from txnrisk.sources.tables import read_table
 
 BLANK = "▁"
 UNKNOWN_PENALTY = 10.0
+#: Words whose count a Python worker remembers.
+REMEMBERED_WORDS = 500_000
 
 
 def piece_scores(model_file: str) -> dict[str, float]:
