@@ -6,9 +6,10 @@ together. Three steps keep that cheap without losing links:
 
 * Documents with equal shingle sets form one class, handled once.
 * Two similar documents share most of their retained hashes, so each document
-  enters only the lists of its rarest ones (the prefix-filter principle: sets
-  of size k that share t elements meet within their k - t + 1 rarest). Hashes of
-  common phrases never bring unrelated documents together.
+  enters only the lists of its rarest ones, and a pair must meet in several lists
+  (the prefix-filter principle: sets of size k that share t elements share s of
+  them within their k - t + s rarest). Hashes of common phrases, or a single odd
+  phrase, never bring unrelated documents together.
 * Where lists are long, a document is first compared with the few most promising
   of some leading members, round after round. That connects most similar
   documents, and only pairs between groups still apart remain to be compared, so
@@ -28,13 +29,15 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnrisk.llm.text import distinct, durable, hash_shingles, hash_words
+from txnrisk.llm.text import distinct, durable, hash_shingles, hash_words, sized_for_join
 from txnrisk.sources.tables import read_table
 
 SKETCH_SIZE = 24
 #: Retained hashes that two documents at the similarity limit share, at least, in
 #: all but about 1 of 100,000 cases (binomial tail for 24 draws at 0.8).
 SHARED_AT_LEAST = 11
+#: Lists in which two documents must meet to be compared, if they keep so many hashes.
+MEETINGS = 3
 #: Members of its lists that a document is compared with in each round that forms groups.
 LEADERS_TRIED = 3
 #: Pairs per list entry up to which comparing all pairs still apart costs less than another such round.
@@ -59,35 +62,48 @@ def _sketch_udf(width: int, k: int):
     return sketch
 
 
-def _set_udf(width: int):
-    @F.pandas_udf("array<bigint>")
-    def full_set(texts: pd.Series) -> pd.Series:
-        return pd.Series([_shingle_set(text, width).view(np.int64) for text in texts], dtype=object)
+def _similar_udf(width: int, percent: int):
+    def similar(a: str | None, b: str | None) -> bool:
+        a, b = _shingle_set(a, width), _shingle_set(b, width)
+        both = len(np.intersect1d(a, b, assume_unique=True))
+        return both * 100 >= (len(a) + len(b) - both) * percent
 
-    return full_set
+    @F.pandas_udf("boolean")
+    def compare(texts_a: pd.Series, texts_b: pd.Series) -> pd.Series:
+        return pd.Series(list(map(similar, texts_a, texts_b)), dtype=bool)
+
+    return compare
 
 
 def _rare_lists(classes: DataFrame, percent: int) -> DataFrame:
-    """(value, doc) rows: each document in the lists of its rarest retained hashes that others share."""
+    """(value, doc, meetings) rows: each document in the lists of its rarest retained hashes that others share."""
     size = F.size("sketch")
     # Small sets are kept whole and share at least `percent` of their elements with any partner.
     shared = F.when(F.col("n_shingles") * 100 <= SKETCH_SIZE * percent,
                     F.ceil(F.col("n_shingles") * percent / 100)).otherwise(SHARED_AT_LEAST)
-    entries = classes.select("doc", size.alias("size"), (size - shared + 1).cast("int").alias("prefix"),
+    meetings = F.least(shared, F.lit(MEETINGS)).cast("int")
+    entries = classes.select("doc", size.alias("size"), meetings.alias("meetings"),
+                             (size - shared + meetings).cast("int").alias("prefix"),
                              F.explode("sketch").alias("value"))
     lists = entries.groupBy("value").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
     return (
         entries.join(lists, "value")
-        .groupBy("doc", "size", "prefix")
+        .groupBy("doc", "size", "prefix", "meetings")
         .agg(F.sort_array(F.collect_list(F.struct("members", "value"))).alias("common"))
         # Hashes that no other document has are the rarest and fill the prefix first.
         .withColumn("room", F.col("prefix") - (F.col("size") - F.size("common")))
         .where("room > 0")
-        .select("doc", F.explode(F.expr("slice(common, 1, room)")).alias("entry"))
-        .select("entry.value", "doc")
+        .select("doc", "meetings", F.explode(F.expr("slice(common, 1, room)")).alias("entry"))
+        .select("entry.value", "doc", "meetings")
     )
 
 
+def _met(pairs: DataFrame) -> DataFrame:
+    """The pairs (a, b) that have enough rows, one for each list in which they met."""
+    return pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("met"), F.min("needed").alias("needed")).where(
+        "met >= needed").select("a", "b")
+
+
 def _union_estimate(a: Column, b: Column) -> Column:
     """Share of the union's smallest hashes that both sketches hold."""
     union = F.slice(F.array_sort(F.array_union(a, b)), 1, SKETCH_SIZE)
@@ -110,14 +126,13 @@ def _estimated(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
 def _confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs whose full shingle sets are similar enough."""
     pairs = durable(pairs.select("a", "b"))
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct()
-    sets = texts.join(wanted, "doc", "left_semi").select("doc", _set_udf(width)("text").alias("set"))
-    side = lambda c: sets.select(F.col("doc").alias(c), F.col("set").alias(f"set_{c}"))
-    both = F.size(F.array_intersect("set_a", "set_b"))
+    wanted = sized_for_join(pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct())
+    # Texts travel instead of their sets: they compress, hashes do not.
+    wanted_texts = texts.join(wanted, "doc", "left_semi")
+    side = lambda c: wanted_texts.select(F.col("doc").alias(c), F.col("text").alias(f"text_{c}"))
     return (
         pairs.join(side("a"), "a").join(side("b"), "b")
-        .where(both * 100 >= (F.size("set_a") + F.size("set_b") - both) * percent)
-        .select("a", "b")
+        .where(_similar_udf(width, percent)("text_a", "text_b")).select("a", "b")
     )
 
 
@@ -156,7 +171,7 @@ def _still_apart(lists: DataFrame, groups: DataFrame | None) -> DataFrame:
     if groups is None:
         return lists.withColumn("component", F.col("doc"))
     grouped = lists.join(groups, "doc", "left").select(
-        "value", "doc", F.coalesce("component", "doc").alias("component"))
+        "value", "doc", "meetings", F.coalesce("component", "doc").alias("component"))
     split = grouped.groupBy("value").agg(
         F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
     return grouped.join(split.select("value"), "value")
@@ -173,17 +188,19 @@ def _pairs_apart(apart: DataFrame) -> tuple[int, int]:
 
 def _closest_leaders(apart: DataFrame, classes: DataFrame, percent: int, seed: int) -> DataFrame:
     """Pairs (a, b) of each document with the most similar of some members of other components in its lists."""
-    by_doc, by_component = F.xxhash64("doc", "value", F.lit(seed)), F.xxhash64("component", F.lit(seed))
-    member = F.struct("doc", "component")
+    # One order for all lists: the same few documents lead wherever they occur.
+    order = F.xxhash64("component", F.lit(seed)), F.xxhash64("doc", F.lit(seed))
+    member = F.struct("doc", "component", "meetings")
     leaders = apart.groupBy("value").agg(F.array_distinct(F.array(
-        F.min_by(member, by_doc), F.max_by(member, by_doc),
-        F.min_by(member, by_component), F.max_by(member, by_component))).alias("leaders"))
+        F.min_by(member, F.struct(*order)), F.max_by(member, F.struct(*order)), F.min_by(member, order[1]))).alias("leaders"))
     pairs = (
-        apart.join(leaders, "value").select("doc", "component", F.explode("leaders").alias("leader"))
-        .where("component != leader.component").select(F.col("leader.doc").alias("a"), F.col("doc").alias("b"))
+        apart.join(leaders, "value").select("doc", "component", "meetings", F.explode("leaders").alias("leader"))
+        .where("component != leader.component")
+        .select(F.col("leader.doc").alias("a"), F.col("doc").alias("b"),
+                F.least("meetings", "leader.meetings").alias("needed"))
     )
     return (
-        _estimated(pairs.distinct(), classes, percent)
+        _estimated(_met(pairs), classes, percent)
         .groupBy("b").agg(F.sort_array(F.collect_list(F.struct("estimate", "a")), asc=False).alias("found"))
         .select("b", F.explode(F.slice("found", 1, LEADERS_TRIED)).alias("leader"))
         .select("leader.a", "b")
@@ -219,10 +236,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         closest = _closest_leaders(apart, classes, percent, seed=len(links))
         links.append(durable(_confirmed(closest, texts, width, percent)))
         groups = connected_components(reduce(DataFrame.unionByName, links))
-    left = apart.select("value", F.col("doc").alias("a"), F.col("component").alias("component_a"))
-    right = apart.select("value", F.col("doc").alias("b"), F.col("component").alias("component_b"))
-    rest = left.join(right, "value").where("component_a < component_b").select("a", "b").distinct()
-    links.append(_confirmed(_estimated(rest, classes, percent), texts, width, percent))
+    side = lambda c: apart.select("value", F.col("doc").alias(c), F.col("component").alias(f"component_{c}"),
+                                  F.col("meetings").alias(f"meetings_{c}"))
+    rest = side("a").join(side("b"), "value").where("component_a < component_b").select(
+        "a", "b", F.least("meetings_a", "meetings_b").alias("needed"))
+    links.append(_confirmed(_estimated(_met(rest), classes, percent), texts, width, percent))
 
     # A document whose rows fall into several classes links those classes.
     same_id = sketched.join(classes.select("digest", F.col("doc").alias("a")), "digest").select(

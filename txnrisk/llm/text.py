@@ -22,8 +22,8 @@ _FINISH = np.uint64(0xC2B2AE3D27D4EB4F)
 #: Texts are hashed in parts of about this many bytes, which bounds the memory for a very long one.
 _PART = 1 << 20
 
-#: Tables of at most this many rows are sent whole to every executor.
-BROADCAST_ROWS = 100_000
+#: Tables of a few numbers a row are sent whole to every executor up to this many rows (some 30 MB).
+BROADCAST_ROWS = 500_000
 
 
 def word_count(text: Column) -> Column:
