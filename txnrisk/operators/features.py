@@ -35,11 +35,6 @@ MODEL_INPUTS = [f"f_{c}" for c in FEATURE_COLUMNS]
 LABEL = "is_fraud"
 WEIGHT = "class_weight"
 
-# A fitted stage keeps its group means in the saved model; beyond this many
-# groups a map literal is the wrong tool and fitting stops with an error.
-MAX_GROUPS = 10_000
-
-
 def group_means(df: DataFrame, group_col: str = "category", value_col: str = "amt") -> DataFrame:
     """Mean of ``value_col`` per group, skipping null and NaN values.
 
@@ -50,17 +45,6 @@ def group_means(df: DataFrame, group_col: str = "category", value_col: str = "am
     return df.groupBy(F.col(group_col).alias("_g")).agg(F.avg(F.when(~F.isnan(v), v)).alias("_mean"))
 
 
-def collect_group_means(df: DataFrame, group_col: str = "category", max_groups: int = MAX_GROUPS) -> dict:
-    """Group means as a dict, after checking that the group count is bounded."""
-    means = group_means(df.where(F.col(group_col).isNotNull()), group_col)
-    rows = means.limit(max_groups + 1).collect()
-    if len(rows) > max_groups:
-        raise ValueError(
-            f"{group_col!r} has more than {max_groups} distinct values; choose a lower-cardinality group"
-        )
-    return {str(r["_g"]): (None if r["_mean"] is None else float(r["_mean"])) for r in rows}
-
-
 def ratio_to_mean(amt: Column, mean: Column) -> Column:
     """amt / mean; 1.0 when the mean is missing or 0; null when amt is null."""
     return (
@@ -70,25 +54,20 @@ def ratio_to_mean(amt: Column, mean: Column) -> Column:
     )
 
 
-def derive_features(df: DataFrame, means: dict | None, group_col: str = "category",
+def derive_features(df: DataFrame, means: DataFrame, group_col: str = "category",
                     impute: bool = False) -> DataFrame:
     """Add the seven derived features to the raw columns.
 
-    ``means`` maps a group value to its fitted mean amount. With ``impute``
+    ``means`` has one row per group (``_g``, ``_mean``), as ``group_means`` returns
+    it; adaptive execution picks the join by its size. With ``impute``
     the model inputs ``f_<feature>`` are added as doubles in which null and
     NaN become 0.0 (the scoring and training convention); the feature
     columns themselves keep their nulls.
     """
     t = parse_txn_time("trans_date_trans_time")
     d = utc_date(t)
-    if means:
-        keys = list(means.keys())
-        lookup = F.create_map(*[x for k in keys for x in (F.lit(k), F.lit(means[k]).cast("double"))])
-        mean = F.element_at(lookup, F.col(group_col).cast("string"))
-        mean = F.when(F.col(group_col).isNotNull(), mean)
-    else:
-        mean = F.lit(None).cast("double")
-    out = df.withColumns(
+    joined = df.join(means, F.col(group_col).cast("string") == F.col("_g").cast("string"), "left")
+    out = joined.withColumns(
         {
             "trans_date": F.unix_seconds(t),
             "hour": utc_hour(t),
@@ -96,9 +75,9 @@ def derive_features(df: DataFrame, means: dict | None, group_col: str = "categor
             "month": F.month(d),
             "age": F.year(d) - F.year(parse_dob("dob")),
             "distance": haversine_km("lat", "long", "merch_lat", "merch_long"),
-            "amt_vs_category_avg": ratio_to_mean(F.col("amt").cast("double"), mean),
+            "amt_vs_category_avg": ratio_to_mean(F.col("amt").cast("double"), F.col("_mean")),
         }
-    )
+    ).drop("_g", "_mean")
     if impute:
         out = out.withColumns(
             {
@@ -129,7 +108,9 @@ class TransactionFeatures(Estimator, _FeatureParams, DefaultParamsReadable, Defa
         self._set(**self._input_kwargs)
 
     def _fit(self, dataset: DataFrame) -> "TransactionFeaturesModel":
-        means = collect_group_means(dataset, self.getOrDefault(self.groupCol))
+        group = self.getOrDefault(self.groupCol)
+        # One row per group: the means are saved with the model.
+        means = {str(g): mean for g, mean in group_means(dataset, group).where("_g is not null").collect()}
         model = TransactionFeaturesModel(
             groupCol=self.getOrDefault(self.groupCol),
             impute=self.getOrDefault(self.impute),
@@ -154,8 +135,9 @@ class TransactionFeaturesModel(Model, _FeatureParams, DefaultParamsReadable, Def
         return json.loads(self.getOrDefault(self.groupMeans))
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
+        means = dataset.sparkSession.createDataFrame(list(self.means().items()), "_g string, _mean double")
         return derive_features(
-            dataset, self.means(), self.getOrDefault(self.groupCol), self.getOrDefault(self.impute)
+            dataset, means, self.getOrDefault(self.groupCol), self.getOrDefault(self.impute)
         )
 
 
@@ -192,18 +174,15 @@ def with_class_weight(df: DataFrame, weights: dict[int, float]) -> DataFrame:
     return df.withColumn(WEIGHT, expr)
 
 
-def amount_vs_group_avg(df: DataFrame, group_col: str = "category", broadcast_limit: int = MAX_GROUPS) -> DataFrame:
+def amount_vs_group_avg(df: DataFrame, group_col: str = "category") -> DataFrame:
     """``ratio`` = amt / mean amt of the row's group; null groups form one group.
 
-    The means are one row per group. When the group count is within
-    ``broadcast_limit`` (checked first) they are broadcast; otherwise the join
-    shuffles and adaptive execution splits any hot group's partition. A
-    window over the group would instead put a hot group in one task.
+    The means are one row per group and adaptive execution picks the join by
+    their size, splitting any hot group's partition. A window over the group
+    would instead put a hot group in one task.
     """
     means = group_means(df, group_col)
-    n_groups = means.limit(broadcast_limit + 1).count()
-    side = F.broadcast(means) if n_groups <= broadcast_limit else means
-    joined = df.join(side, df[group_col].eqNullSafe(side["_g"]), "left")
+    joined = df.join(means, df[group_col].eqNullSafe(means["_g"]), "left")
     amt = F.col("amt").cast("double")
     mean = F.col("_mean")
     ratio = (

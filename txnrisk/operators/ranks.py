@@ -20,6 +20,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from txnrisk.sources.workspace import ensure_checkpoint_dir
+
 
 def default_buckets(df: DataFrame) -> int:
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
@@ -39,6 +41,9 @@ def running_counts(
     ranged = counts.repartitionByRange(buckets, *groups, order_col).withColumn(
         "_bucket", F.spark_partition_id()
     )
+    # Range limits are sampled anew by each plan that repartitions, so both uses read one stored copy.
+    ensure_checkpoint_dir(counts.sparkSession)
+    ranged = ranged.checkpoint()
     local_w = (
         Window.partitionBy("_bucket", *groups)
         .orderBy(order_col)

@@ -19,13 +19,13 @@ from txnrisk.operators import features as FE
 from txnrisk.operators import models as M
 from txnrisk.operators.scoring import rule_scores
 from txnrisk.sources.export import write_holdout
-from txnrisk.sources.tables import TEST_TABLE, TRAIN_TABLE, read_table
-from txnrisk.sources.workspace import fingerprint, shared_path
+from txnrisk.sources.tables import TEST_TABLE, TRAIN_TABLE, read_table, table_path
+from txnrisk.sources.workspace import file_state, fingerprint, shared_path
 
 
 def model_dir(spark: SparkSession, root: str) -> str:
-    """The model folder shared by the training and scoring jobs of one table folder."""
-    return shared_path(spark, "models", fingerprint(root, TRAIN_TABLE))
+    """The folder of the models trained on the present training table; a changed table gets a new one."""
+    return shared_path(spark, "models", fingerprint(root, TRAIN_TABLE, *file_state(spark, table_path(root, TRAIN_TABLE))))
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -41,8 +41,7 @@ def feature_table(spark: SparkSession, root: str) -> DataFrame:
     skipped) and applied through the same code the model pipeline uses.
     """
     train = read_table(spark, root, TRAIN_TABLE)
-    means = FE.collect_group_means(train, "category")
-    feats = FE.derive_features(train, means, "category", impute=False)
+    feats = FE.derive_features(train, FE.group_means(train, "category"), "category", impute=False)
     return feats.select(
         "row_index", "trans_num", *FE.RAW_FEATURES,
         F.col("trans_date").cast("bigint"), F.col("hour").cast("int"), F.col("day_of_week").cast("int"),

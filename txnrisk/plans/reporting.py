@@ -19,7 +19,7 @@ from txnrisk.operators import reports as R
 from txnrisk.sources.export import export_csv, read_csv_export
 from txnrisk.sources.store import current_predictions
 from txnrisk.sources.tables import PREDICTION_LOG_TABLE, read_table
-from txnrisk.sources.workspace import fingerprint, shared_path
+from txnrisk.sources.workspace import fingerprint, run_stamp, shared_path
 
 
 def prediction_log(spark: SparkSession, root: str) -> DataFrame:
@@ -148,34 +148,22 @@ def sliced_breakdown(
     return R.sliced_breakdown(current_store(spark, root), months, filters, dims)
 
 
-def alert_store_path(spark: SparkSession, root: str) -> str:
-    return shared_path(spark, "alerts", fingerprint(root, PREDICTION_LOG_TABLE))
-
-
 def alert_generation(spark: SparkSession, root: str) -> DataFrame:
-    """Alerts for every flagged current prediction, written keyed by ``alert_id``.
+    """Store an alert for every flagged current prediction and return the stored rows.
 
-    The alerts are written as one overwritten batch partition, so running the
-    job again (or replaying it) leaves exactly one row per alert id.
+    Each run writes a folder of its own, so earlier results stay readable and
+    never mix with later ones. Alert ids are the same in every run.
     """
-    from pyspark.sql import types as T
-
-    from txnrisk.functions.schema import ALERT_SCHEMA
-    from txnrisk.sources.store import ALERT_KEY, read_current, write_batch
-
-    alerts = A.alerts_from_predictions(current_store(spark, root))
-    path = alert_store_path(spark, root)
-    write_batch(alerts, path, batch_id=0)
-    schema = T.StructType([*ALERT_SCHEMA.fields, T.StructField("batch_id", T.LongType(), True)])
-    stored = read_current(spark, path, ALERT_KEY, [F.col("batch_id").desc()], schema=schema)
-    return stored.select(*A.ALERT_COLUMNS)
+    path = shared_path(spark, "alerts", run_stamp())
+    A.alerts_from_predictions(current_store(spark, root)).write.parquet(path)
+    return spark.read.parquet(path).select(*A.ALERT_COLUMNS)
 
 
 def recent_alerts(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
     return A.recent_alerts(A.alerts_from_predictions(current_store(spark, root)), n)
 
 
-def notification_outbox(spark: SparkSession, root: str, enabled: bool = True) -> DataFrame:
+def notification_outbox(spark: SparkSession, root: str, enabled: bool = False) -> DataFrame:
     return A.notification_outbox(current_store(spark, root), enabled=enabled)
 
 
@@ -222,7 +210,6 @@ def dashboard_refresh(spark: SparkSession, root: str, hours: int = 24) -> DataFr
         "transaction_search": R.transaction_search(current, fraud_only=True),
         "recent_alerts": A.recent_alerts(alerts),
     }
-    from txnrisk.sources.workspace import run_stamp
 
     base = f"{shared_path(spark, 'dashboard', fingerprint(root))}/{run_stamp()}"
     rows = []

@@ -6,11 +6,17 @@ from datetime import datetime, timezone
 
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 REPORT_PREFIX = "fraud_report_"
 
 
+# Null is written as \N, so that it differs from empty text; quotes are doubled, as spreadsheets expect.
+_FORMAT = {
+    "header": True, "nullValue": "\\N", "escape": '"',
+    "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+}
+
+
 def report_name(now: datetime | None = None) -> str:
     """``fraud_report_`` followed by the export time as ``yyyyMMdd_HHmmss`` (UTC)."""
     now = now or datetime.now(timezone.utc)
@@ -24,26 +30,13 @@ def export_csv(df: DataFrame, folder: str, name: str | None = None) -> str:
     nothing passes through the driver.
     """
     path = f"{folder.rstrip('/')}/{name or report_name()}"
-    (
-        df.write.mode("overwrite")
-        .option("header", True)
-        # Spark's CSV writer trims blanks by default; report values stay as stored.
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
-    )
+    df.write.mode("overwrite").options(**_FORMAT).csv(path)
     return path
 
 
 def read_csv_export(spark, path: str, schema) -> DataFrame:
-    """Read an exported report back with its schema, blanks kept."""
-    return (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
-    )
+    """Read an exported report back with its schema: blanks, line breaks and empty text as they were."""
+    return spark.read.schema(schema).options(**_FORMAT, multiLine=True).csv(path)
 
 
 def write_holdout(scored: DataFrame, path: str) -> None:
@@ -58,7 +51,3 @@ def write_holdout(scored: DataFrame, path: str) -> None:
         .write.mode("overwrite")
         .parquet(path)
     )
-
-
-def with_probability_array(df: DataFrame) -> DataFrame:
-    return df.withColumn("probability", vector_to_array(F.col("probability")))

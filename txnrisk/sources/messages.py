@@ -27,30 +27,21 @@ def message_text(value: str | Column = "value") -> Column:
     return c.cast("string")
 
 
-def _probe(text: Column) -> Column:
-    # Only the key is typed (as a variant, so any JSON type parses); a text that
-    # is not one JSON object lands in the corrupt-record field instead.
-    return F.from_json(
-        text,
-        "trans_num variant, _corrupt_record string",
-        {**_JSON_OPTIONS, "columnNameOfCorruptRecord": "_corrupt_record"},
-    )
-
-
 def reject_reason(value: str | Column = "value") -> Column:
     """Null for a valid message, else ``empty``, ``malformed`` or ``no_key``."""
     raw = F.col(value) if isinstance(value, str) else value
-    text = message_text(raw)
-    probe = _probe(text)
-    key_type = F.schema_of_variant(probe["trans_num"])
-    key_text = F.variant_get(probe["trans_num"], "$", "string")
+    # Inside an array with one more element, a text is one JSON value only if it makes one element.
+    parsed = F.from_json(F.concat(F.lit("["), message_text(raw), F.lit(",1]")), "array<variant>",
+                         {**_JSON_OPTIONS, "allowSingleQuotes": "false"})
+    message = F.get(parsed, F.lit(0))
+    is_object = (F.size(parsed) == 2) & F.startswith(F.schema_of_variant(message), F.lit("OBJECT"))
+    key = F.try_variant_get(message, "$.trans_num", "variant")
     return (
         F.when(raw.isNull() | (F.length(raw) == 0), F.lit(REASON_EMPTY))
-        .when(probe.isNull() | probe["_corrupt_record"].isNotNull(), F.lit(REASON_MALFORMED))
+        .when(~F.coalesce(is_object, F.lit(False)), F.lit(REASON_MALFORMED))
         .when(
-            key_type.isNull()
-            | (key_type != "STRING")
-            | F.regexp_like(key_text, F.lit(r"^\s*$")),
+            key.isNull() | (F.schema_of_variant(key) != "STRING")
+            | F.regexp_like(F.try_variant_get(message, "$.trans_num", "string"), F.lit(r"^\s*$")),
             F.lit(REASON_NO_KEY),
         )
     )
@@ -135,4 +126,6 @@ def fill_numeric(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
 def encode_json(df: DataFrame, columns: list[str] | None = None) -> Column:
     """One JSON object per row; nulls are written as JSON null, NaN as ``NaN``."""
     cols = columns or HISTORY_COLUMNS
-    return F.to_json(F.struct(*[F.col(c) for c in cols]), {"ignoreNullFields": "false"})
+    text = F.to_json(F.struct(*[F.col(c) for c in cols]), {"ignoreNullFields": "false"})
+    # Spark quotes NaN. A quote inside a text value is escaped, so only whole fields match.
+    return F.regexp_replace(text, r'"(amt|lat|long|merch_lat|merch_long)":"NaN"', '"$1":NaN')

@@ -1,8 +1,7 @@
 """Keyed stores on plain files: an append-only log read through a latest-row view.
 
-A store write appends one partition per micro-batch (``batch_id``) with
-dynamic partition overwrite, so rewriting a batch after a restart replaces that
-partition instead of adding rows. Readers resolve each key to its latest row
+A store write puts each micro-batch in a partition of its own (``batch_id``), so
+rewriting a batch after a restart replaces that partition instead of adding rows. Readers resolve each key to its latest row
 with one shuffle on the key. Keys such as ``(transaction_id, model)`` are close
 to unique, so that shuffle has no hot partition.
 """
@@ -43,15 +42,8 @@ def current_predictions(log: DataFrame, model: str | None = None) -> DataFrame:
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet") -> None:
-    """Write one micro-batch as its own ``batch_id`` partition, replacing an earlier copy."""
-    (
-        df.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
-        .format(fmt)
-        .save(path)
-    )
+    """Write one micro-batch as its own ``batch_id`` partition, replacing an earlier copy even if ``df`` is empty."""
+    df.drop("batch_id").write.mode("overwrite").format(fmt).save(f"{path}/batch_id={int(batch_id)}")
 
 
 def read_log(spark: SparkSession, path: str, fmt: str = "parquet", schema=None) -> DataFrame:

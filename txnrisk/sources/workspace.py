@@ -19,8 +19,9 @@ _CONF_KEY = "spark.checkpoint.dir"
 def shared_root(spark: SparkSession) -> str:
     """The cluster-shared folder named by ``spark.checkpoint.dir``."""
     root = spark.conf.get(_CONF_KEY, None) or spark.sparkContext.getConf().get(_CONF_KEY, None)
+    sc = spark.sparkContext
+    root = root or sc.getCheckpointDir()
     if not root:
-        sc = spark.sparkContext
         if not sc.master.startswith("local"):
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; point it at a folder on shared storage"
@@ -35,6 +36,14 @@ def shared_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([shared_root(spark), *[p.strip("/") for p in parts]])
 
 
+def file_state(spark: SparkSession, path: str) -> tuple[int, int]:
+    """Total bytes and latest change of a file or of the files in a folder."""
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    files = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(target)
+    return sum(f.getLen() for f in files), max((f.getModificationTime() for f in files), default=0)
+
+
 def fingerprint(*values: object) -> str:
     """A short stable name for a set of inputs, e.g. a source path and settings."""
     return hashlib.sha1("|".join(map(str, values)).encode("utf-8")).hexdigest()[:16]
