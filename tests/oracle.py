@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("txn_train", "txn_test", "txn_messages", "prediction_log")
+TABLES = ("txn_train", "txn_test", "txn_messages", "prediction_log", "alert_log", "holdout_predictions")
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:

@@ -35,3 +35,26 @@ def test_held_out_auc_above_chance(spark):
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     metrics = {r["Model"]: r for r in P.train_all(spark, root, names=("RF",)).collect()}
     assert metrics["RandomForest"]["AUC"] > 0.7
+
+
+def test_only_a_better_model_is_promoted(spark, sf001):
+    from txnrisk.operators import models as M
+
+    found = {r.candidate: r for r in P.retrain_and_promote(spark, sf001).collect()}
+    latest = spark.read.parquet(f"{sf001}/txn_test.parquet").where("unix_time >= 1793491200 and is_fraud is not null")
+    assert {(r.n_rows, r.n_fraud) for r in found.values()} == {(latest.count(), latest.where("is_fraud = 1").count())}
+    better = found["challenger"].auc > found["current"].auc
+    assert (found["challenger"].live, found["current"].live) == (better, not better)
+    live = P.live_models(spark, sf001)["GBT"]
+    auc = P.EV.exact_auc(M.p1(live.transform(latest)), "p1").first().auc
+    assert auc == max(r.auc for r in found.values())
+
+
+def test_held_out_rows_are_scored_once(spark, sf0001):
+    """Every labelled row of the test part has one prediction, 1 exactly where P(1) exceeds one half."""
+    held_out = P.train_logistic_regression(spark, sf0001)
+    assert held_out.columns == ["row_index", "is_fraud", "prediction", "probability"]
+    expected = P.train_test_split(spark, sf0001).where("split = 'test'").join(
+        spark.read.parquet(f"{sf0001}/txn_train.parquet").where("is_fraud is not null").select("row_index"), "row_index")
+    assert held_out.count() == expected.count()
+    assert held_out.where("(prediction = 1) != (probability[1] > 0.5)").count() == 0

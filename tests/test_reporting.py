@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.oracle import assert_same
+from tests.oracle import assert_same, normalise, spark_rows
 from txnrisk.plans import reporting as P
 from txnrisk.plans import reporting_sql as S
 
@@ -30,6 +31,7 @@ CASES = [
     ("recent_alerts", S.RECENT_ALERTS_SQL),
     ("batch_counts", S.BATCH_COUNTS_SQL),
     ("fraud_report_export", S.FRAUD_REPORT_EXPORT_SQL),
+    ("prediction_store_compaction", S.PREDICTION_STORE_COMPACTION_SQL),
 ]
 
 
@@ -41,3 +43,33 @@ def test_report_matches_sql(spark, sf001, name, sql):
 @pytest.mark.parametrize("name,sql", CASES[:8], ids=[c[0] for c in CASES[:8]])
 def test_report_matches_sql_on_odd_rows(spark, odd, name, sql):
     assert_same(getattr(P, name)(spark, odd), sql, odd)
+
+
+def test_compaction_merges_later_writes(spark, sf0001, scratch_dir):
+    log = P.prediction_log(spark, sf0001)
+    half = log.selectExpr("percentile(write_id, 0.5)").first()[0]
+    # One key of the first half is written again with another date and then without a readable one.
+    moved = log.orderBy("write_id").limit(1).withColumn("write_id", F.lit(10**9)).withColumn(
+        "trans_date_trans_time", F.lit("2030-01-01 00:00:00"))
+    lost = moved.withColumn("write_id", F.lit(10**9 + 1)).withColumn("trans_date_trans_time", F.lit("soon"))
+    parts = {"first": log.where(F.col("write_id") <= half), "moved": log.unionByName(moved),
+             "lost": log.unionByName(moved).unionByName(lost)}
+    earlier = None
+    for name, part in parts.items():
+        part.write.parquet(f"{scratch_dir}/{name}/prediction_log.parquet")
+        target = f"{scratch_dir}/{name}-compacted"
+        merged = P.prediction_store_compaction(spark, f"{scratch_dir}/{name}", target, earlier)
+        whole = P.prediction_store_compaction(spark, f"{scratch_dir}/{name}")
+        assert sorted(map(str, merged.collect())) == sorted(map(str, whole.collect()))
+        assert merged.agg(F.sum("n_writes")).first()[0] == part.count()
+        for report in (P.predictions_current, P.kpi_summary, P.hourly_series):
+            assert normalise(spark_rows(report(spark, target))) == normalise(
+                spark_rows(report(spark, f"{scratch_dir}/{name}")))
+        earlier = target
+
+
+def test_dashboard_has_every_view(spark, sf001):
+    views = {r["view"]: r["rows"] for r in P.dashboard_refresh(spark, sf001).collect()}
+    assert views["kpi_summary"] == 1
+    assert views["transaction_detail"] in (23, 24)
+    assert views["recent_alerts"] <= 10

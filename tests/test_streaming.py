@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 from tests.oracle import assert_same, normalise
-from txnrisk.functions.schema import STORE_COLUMNS
+from txnrisk.functions.schema import STORE_COLUMNS, STORE_SCHEMA
+from txnrisk.operators import reports as R
+from txnrisk.operators.monitoring import live_figures
 from txnrisk.operators.scoring import rule_model
 from txnrisk.plans import messages as M
-from txnrisk.plans import reporting_sql
+from txnrisk.plans import reporting, reporting_sql
 from txnrisk.sources.tables import read_table
 from txnrisk.streaming import jobs as J
-from txnrisk.streaming.scoring import ScoringBatch, stored_alerts, stored_predictions, topic_stream
+from txnrisk.streaming.scoring import (
+    ScoringBatch, publish_predictions, start_scoring, stored_alerts, stored_notifications, stored_predictions,
+    topic_stream,
+)
 
 
 def _rows(df, cols):
@@ -108,3 +113,41 @@ def test_model_scoring_keeps_raw_fields(spark, sf0001, scratch_dir):
     stored = stored_predictions(spark, scratch_dir + "/store")
     assert stored.schema == STORE_SCHEMA
     assert stored.count() > 0
+
+
+def test_live_scoring_goes_on_after_a_stop(spark, sf0001, scratch_dir):
+    messages = read_table(spark, sf0001, "txn_messages")
+    for part in (0, 1):
+        J.stage_topic_halves(messages, scratch_dir + "/topic", part)
+        sink = ScoringBatch(J.rule_models(), scratch_dir + "/store", notify=True)
+        service = start_scoring(topic_stream(spark, scratch_dir + "/topic"), sink, scratch_dir + "/ckpt", "1 second")
+        service.processAllAvailable()
+        assert service.isActive
+        service.stop()
+    publish_predictions(spark, scratch_dir + "/store", scratch_dir + "/tables")
+    batch = M.multi_model_scoring(spark, sf0001)
+    assert _rows(reporting.predictions_current(spark, scratch_dir + "/tables"), STORE_COLUMNS) == _rows(batch, STORE_COLUMNS)
+    counts = reporting.batch_counts(spark, scratch_dir + "/tables").collect()
+    assert len(counts) >= 2 and sum(r.n_predictions for r in counts) >= batch.count()
+    flagged = _rows(batch.where("prediction = 1"), ["transaction_id", "model"])
+    assert _rows(stored_notifications(spark, scratch_dir + "/store"), ["transaction_id", "model"]) == flagged
+
+
+def test_notifications_are_off_by_default(spark, sf0001):
+    assert J.live_scoring_service(spark, sf0001).count() == 0
+
+
+def test_live_dashboard_equals_batch_figures(spark, sf001):
+    found = {(r.view, r.item): r for r in J.live_dashboard(spark, sf001).collect()}
+    total = found["total", "all"]
+    kpi = R.kpi_summary(M.multi_model_scoring(spark, sf001)).first()
+    assert (total.total_count, total.fraud_count) == (kpi.total_count, kpi.fraud_count)
+    assert abs(total.avg_amount - kpi.avg_amount) < 1e-6
+    for view in ("model", "category", "hour"):
+        counted = sum(r.total_count for (v, _), r in found.items() if v == view)
+        assert counted == total.total_count if view == "model" else 0 < counted <= total.total_count
+
+
+def test_an_empty_store_has_a_total(spark):
+    empty = spark.createDataFrame([], STORE_SCHEMA)
+    assert [tuple(r) for r in live_figures(empty).collect()] == [("total", "all", 0, 0, 0.0, 0.0)]

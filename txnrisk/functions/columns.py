@@ -77,15 +77,6 @@ def haversine_km(lat1, lon1, lat2, lon2, radius_km: float = EARTH_RADIUS_KM) ->
     return F.lit(2.0 * radius_km) * F.asin(F.sqrt(F.least(a, F.lit(1.0))))
 
 
-def nan_to_null(col: str | Column) -> Column:
-    c = _c(col)
-    return F.when(~F.isnan(c), c)
-
-
-def is_missing_number(col: str | Column) -> Column:
-    c = _c(col)
-    return c.isNull() | F.isnan(c)
-
 
 # Amount bands of the dashboard: right-closed intervals, labels as displayed.
 AMOUNT_BANDS: list[tuple[int, str, float, float | None]] = [
@@ -107,13 +98,6 @@ def amount_band_order(amt: str | Column = "amt") -> Column:
     return F.when(~F.isnan(a), expr)
 
 
-def amount_band(amt: str | Column = "amt") -> Column:
-    order = amount_band_order(amt)
-    expr = None
-    for o, label, _lo, _hi in AMOUNT_BANDS:
-        expr = F.when(order == o, F.lit(label)) if expr is None else expr.when(order == o, F.lit(label))
-    return expr
-
 
 def status_label(prediction: str | Column = "prediction") -> Column:
     """FRAUD for a flagged prediction, VALID for anything else (null included)."""

@@ -54,6 +54,22 @@ def ratio_to_mean(amt: Column, mean: Column) -> Column:
     )
 
 
+def with_time_and_place(df: DataFrame) -> DataFrame:
+    """Add the six features that a transaction gives by itself: time, age and distance."""
+    t = parse_txn_time("trans_date_trans_time")
+    d = utc_date(t)
+    return df.withColumns(
+        {
+            "trans_date": F.unix_seconds(t),
+            "hour": utc_hour(t),
+            "day_of_week": day_of_week_sunday1(t),
+            "month": F.month(d),
+            "age": F.year(d) - F.year(parse_dob("dob")),
+            "distance": haversine_km("lat", "long", "merch_lat", "merch_long"),
+        }
+    )
+
+
 def derive_features(df: DataFrame, means: DataFrame, group_col: str = "category",
                     impute: bool = False) -> DataFrame:
     """Add the seven derived features to the raw columns.
@@ -64,20 +80,9 @@ def derive_features(df: DataFrame, means: DataFrame, group_col: str = "category"
     NaN become 0.0 (the scoring and training convention); the feature
     columns themselves keep their nulls.
     """
-    t = parse_txn_time("trans_date_trans_time")
-    d = utc_date(t)
     joined = df.join(means, F.col(group_col).cast("string") == F.col("_g").cast("string"), "left")
-    out = joined.withColumns(
-        {
-            "trans_date": F.unix_seconds(t),
-            "hour": utc_hour(t),
-            "day_of_week": day_of_week_sunday1(t),
-            "month": F.month(d),
-            "age": F.year(d) - F.year(parse_dob("dob")),
-            "distance": haversine_km("lat", "long", "merch_lat", "merch_long"),
-            "amt_vs_category_avg": ratio_to_mean(F.col("amt").cast("double"), F.col("_mean")),
-        }
-    ).drop("_g", "_mean")
+    ratio = ratio_to_mean(F.col("amt").cast("double"), F.col("_mean"))
+    out = with_time_and_place(joined).withColumn("amt_vs_category_avg", ratio).drop("_g", "_mean")
     if impute:
         out = out.withColumns(
             {

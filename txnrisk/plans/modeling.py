@@ -8,9 +8,13 @@ deployment instead of being refitted.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+from datetime import datetime, timezone
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark import StorageLevel
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +24,7 @@ from txnrisk.operators import models as M
 from txnrisk.operators.scoring import rule_scores
 from txnrisk.sources.export import write_holdout
 from txnrisk.sources.tables import TEST_TABLE, TRAIN_TABLE, read_table, table_path
-from txnrisk.sources.workspace import file_state, fingerprint, shared_path
+from txnrisk.sources.workspace import file_state, fingerprint, run_stamp, shared_path
 
 
 def model_dir(spark: SparkSession, root: str) -> str:
@@ -66,24 +70,44 @@ def class_weights(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(rows, "is_fraud int, n bigint, class_weight double")
 
 
-def _train_one(spark: SparkSession, root: str, name: str, target_dir: str | None = None):
-    train, test = M.split_history(read_table(spark, root, TRAIN_TABLE))
+class Trained(NamedTuple):
+    """A fitted model and its stored held-out predictions."""
+
+    model: PipelineModel
+    held_out: DataFrame
+
+
+def _fit(names: Iterable[str], train: DataFrame) -> Iterator[tuple[str, PipelineModel]]:
+    """Fit each model on the same class-weighted rows."""
     weighted, _ = M.weighted_training_part(train)
-    weighted = weighted.persist(StorageLevel.MEMORY_AND_DISK)
+    used = {*FE.RAW_FEATURES, "trans_date_trans_time", "dob", "category", FE.LABEL, FE.WEIGHT}
+    weighted = weighted.select(*used).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        model = M.fit(name, weighted)
+        for name in names:
+            yield name, M.fit(name, weighted)
     finally:
         weighted.unpersist()
-    folder = target_dir or model_dir(spark, root)
-    M.save(model, folder, name)
-    scored = model.transform(test)
-    write_holdout(scored, f"{folder}/holdout/{name}")
-    return model, scored
+
+
+def _train(spark: SparkSession, root: str, names: Iterable[str]) -> dict[str, Trained]:
+    """Fit and save each model and its held-out predictions, all on one split.
+
+    Held-out rows are scored once; metrics and results read what was written.
+    """
+    names = M.check_model_names(names)
+    train, test = M.split_history(read_table(spark, root, TRAIN_TABLE))
+    folder, run = model_dir(spark, root), run_stamp()
+    done = {}
+    for name, model in _fit(names, train):
+        M.save(model, folder, name)
+        path = f"{folder}/holdout/{run}/{name}"
+        write_holdout(model.transform(test), path)
+        done[name] = Trained(model, spark.read.parquet(path))
+    return done
 
 
 def _held_out(spark: SparkSession, root: str, name: str) -> DataFrame:
-    _, scored = _train_one(spark, root, name)
-    return M.scored_columns(scored)
+    return _train(spark, root, [name])[name].held_out.select("row_index", "is_fraud", "prediction", "probability")
 
 
 def train_random_forest(spark: SparkSession, root: str) -> DataFrame:
@@ -99,12 +123,11 @@ def train_gbt(spark: SparkSession, root: str) -> DataFrame:
     return _held_out(spark, root, "GBT")
 
 
-def _metrics(scored: DataFrame, display: str) -> DataFrame:
+def _metrics(held_out: DataFrame, display: str) -> DataFrame:
     """One metrics row: exact AUC of P(1) (a scalar subquery) beside the
     threshold metrics from the confusion counts."""
-    with_p1 = M.p1(scored)
-    auc = EV.exact_auc(with_p1, "p1").select("auc").scalar()
-    counts = EV.confusion_counts(with_p1.withColumn("prediction", F.col("prediction").cast("int")), by=None)
+    auc = EV.exact_auc(held_out.withColumn("p1", F.col("probability")[1]), "p1").select("auc").scalar()
+    counts = EV.confusion_counts(held_out, by=None)
     return EV.with_metrics(counts).select(
         F.lit(display).alias("Model"),
         auc.alias("AUC"),
@@ -118,25 +141,9 @@ def _metrics(scored: DataFrame, display: str) -> DataFrame:
 
 def train_all(spark: SparkSession, root: str, names=("RF", "LR", "GBT")) -> DataFrame:
     """Fit every model on one split, save them and their held-out predictions,
-    and return one metrics row per model (materialised, so the numbers stay put)."""
-    names = M.check_model_names(names)
-    train, test = M.split_history(read_table(spark, root, TRAIN_TABLE))
-    weighted, _ = M.weighted_training_part(train)
-    folder = model_dir(spark, root)
-    weighted = weighted.persist(StorageLevel.MEMORY_AND_DISK)
-    parts = []
-    try:
-        for name in names:
-            model = M.fit(name, weighted)
-            M.save(model, folder, name)
-            scored = model.transform(test)
-            write_holdout(scored, f"{folder}/holdout/{name}")
-            parts.append(_metrics(scored, M.MODEL_NAMES[name]))
-    finally:
-        weighted.unpersist()
-    metrics = reduce(lambda a, b: a.unionByName(b), parts)
-    rows = metrics.collect()
-    return spark.createDataFrame(rows, metrics.schema)
+    and return one metrics row per model."""
+    trained = _train(spark, root, names)
+    return reduce(DataFrame.unionByName, [_metrics(t.held_out, M.MODEL_NAMES[n]) for n, t in trained.items()])
 
 
 def train_fraud_models(spark: SparkSession, root: str) -> DataFrame:
@@ -155,11 +162,45 @@ def ensure_models(spark: SparkSession, root: str, names=("GBT",)) -> dict:
     folder = model_dir(spark, root)
     names = M.check_model_names(names)
     missing = [n for n in names if not _exists(spark, M.model_path(folder, n))]
-    for n in missing:
-        _train_one(spark, root, n, folder)
+    if missing:
+        _train(spark, root, missing)
     return M.load_models(folder, names)
 
 
+def live_models(spark: SparkSession, root: str, names=("GBT",)) -> dict:
+    """The models that live scoring uses: promoted ones, else those of the training job."""
+    promoted = model_dir(spark, root) + "/live"
+    chosen = [n for n in M.check_model_names(names) if _exists(spark, M.model_path(promoted, n))]
+    return M.load_models(promoted, chosen) | ensure_models(spark, root, [n for n in names if n not in chosen])
+
+
+def retrain_and_promote(spark: SparkSession, root: str, cutoff: str = "2026-11-01 00:00:00") -> DataFrame:
+    """Refit the boosted trees with all history before ``cutoff`` (UTC) and compare them with the trained ones.
+
+    Both score the labelled ``txn_test`` rows from ``cutoff`` on, which neither was
+    fitted on. Live scoring switches to the new model only if its exact AUC is higher.
+    """
+    name = "GBT"
+    start = int(datetime.fromisoformat(cutoff).replace(tzinfo=timezone.utc).timestamp())
+    later = read_table(spark, root, TEST_TABLE).where("is_fraud is not null")
+    latest = later.where(F.col("unix_time") >= start)
+    history = read_table(spark, root, TRAIN_TABLE).where("is_fraud is not null")
+    candidates = {"current": ensure_models(spark, root, [name])[name]}
+    for _, model in _fit([name], history.unionByName(later.where(F.col("unix_time") < start))):
+        candidates["challenger"] = model
+    found = {c: EV.exact_auc(M.p1(model.transform(latest)), "p1").first() for c, model in candidates.items()}
+    aucs = {c: row.auc for c, row in found.items()}
+    better = aucs["challenger"] is not None and aucs["challenger"] > aucs["current"]
+    winner = "challenger" if better else "current"
+    live = model_dir(spark, root) + "/live"
+    # The trained model is live until another is promoted, so a first win of it changes no file.
+    if better or _exists(spark, M.model_path(live, name)):
+        M.save(candidates[winner], live, name)
+    return spark.createDataFrame(
+        [(c, row.n_pos + row.n_neg, row.n_pos, row.auc, c == winner) for c, row in found.items()],
+        "candidate string, n_rows bigint, n_fraud bigint, auc double, live boolean")
+
+
 def batch_score_history(spark: SparkSession, root: str, model: str = "GBT") -> DataFrame:
     """Score every ``txn_test`` row with a saved model (features from its own stage)."""
     fitted = ensure_models(spark, root, (model,))[model]
@@ -168,14 +209,13 @@ def batch_score_history(spark: SparkSession, root: str, model: str = "GBT") -> D
 
 
 def model_save_reload(spark: SparkSession, root: str, names=("GBT",)) -> DataFrame:
-    """Save each model again (replacing the earlier copy), reload it by name and
-    score ``txn_test`` with both copies, side by side."""
-    models = ensure_models(spark, root, names)
+    """Fit and save each model (replacing an earlier copy), load it by name and score
+    ``txn_test`` with the fitted and the loaded copy, side by side."""
+    trained = _train(spark, root, names)
     folder = model_dir(spark, root)
     test = read_table(spark, root, TEST_TABLE)
     parts = []
-    for name, before in models.items():
-        M.save(before, folder, name)
+    for name, (before, _) in trained.items():
         after = M.load(folder, name)
         a = M.p1(before.transform(test)).select("row_index", F.col("prediction").alias("prediction_before"),
                                                 F.col("p1").alias("p1_before"))

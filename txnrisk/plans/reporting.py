@@ -10,15 +10,15 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.functions.schema import STORE_COLUMNS
 from txnrisk.operators import alerts as A
 from txnrisk.operators import reports as R
 from txnrisk.sources.export import export_csv, read_csv_export
-from txnrisk.sources.store import current_predictions
-from txnrisk.sources.tables import PREDICTION_LOG_TABLE, read_table
+from txnrisk.sources.store import compacted, current_predictions
+from txnrisk.sources.tables import PREDICTION_LOG_TABLE, read_table, table_path
 from txnrisk.sources.workspace import fingerprint, run_stamp, shared_path
 
 
@@ -89,6 +89,12 @@ def transaction_feed(
     return R.transaction_feed(current_store(spark, root), fraud_only, hours, limit)
 
 
+def newest_flagged(current: DataFrame) -> Column:
+    """The id of the newest flagged transaction, as a scalar subquery."""
+    flagged = R.with_event_time(current.where(F.col("prediction") == 1))
+    return flagged.orderBy(*R.recent_order()).limit(1).select("transaction_id").scalar()
+
+
 def transaction_detail(spark: SparkSession, root: str, transaction_id: str | None = None) -> DataFrame:
     """Field/value pairs of one transaction.
 
@@ -96,11 +102,7 @@ def transaction_detail(spark: SparkSession, root: str, transaction_id: str | Non
     subquery, so nothing is collected to the driver).
     """
     current = current_store(spark, root)
-    if transaction_id is None:
-        flagged = R.with_event_time(current.where(F.col("prediction") == 1))
-        pick = flagged.orderBy(*R.recent_order()).limit(1).select("transaction_id").scalar()
-        return R.transaction_detail(current, pick)
-    return R.transaction_detail(current, transaction_id)
+    return R.transaction_detail(current, newest_flagged(current) if transaction_id is None else transaction_id)
 
 
 def recent_transactions(spark: SparkSession, root: str, n: int = 100) -> DataFrame:
@@ -171,6 +173,31 @@ def batch_counts(spark: SparkSession, root: str) -> DataFrame:
     return A.batch_counts(prediction_log(spark, root))
 
 
+def prediction_store_compaction(
+    spark: SparkSession, root: str, folder: str | None = None, earlier: str | None = None
+) -> DataFrame:
+    """Write the store as one row per key, split by transaction date; return rows, flags and writes per date.
+
+    ``folder`` becomes a tables folder whose ``prediction_log`` gives every view of
+    the current store at less cost. ``earlier`` names the folder of the last
+    run, to which only later writes are added. Each run writes a folder of its
+    own, so reports on the last one go on undisturbed.
+    """
+    log = prediction_log(spark, root)
+    before = None
+    if earlier is not None:
+        schema = compacted(log).schema
+        before = spark.read.schema(schema).parquet(table_path(earlier, PREDICTION_LOG_TABLE))
+    folder = folder or shared_path(spark, "compacted", run_stamp())
+    path = table_path(folder, PREDICTION_LOG_TABLE)
+    rows = compacted(log, before)
+    # Gathers each date in few files; large dates are still written by several tasks.
+    rows.hint("rebalance", "event_date").write.partitionBy("event_date").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path).groupBy("event_date").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count_if(F.col("prediction") == 1).alias("n_flagged"),
+        F.sum("n_writes").alias("n_writes"))
+
+
 def fraud_report_export(
     spark: SparkSession, root: str, hours: int = 24, folder: str | None = None
 ) -> DataFrame:
@@ -208,6 +235,7 @@ def dashboard_refresh(spark: SparkSession, root: str, hours: int = 24) -> DataFr
         "transaction_feed": R.transaction_feed(current),
         "fraud_feed": R.transaction_feed(current, fraud_only=True, hours=hours, limit=50),
         "transaction_search": R.transaction_search(current, fraud_only=True),
+        "transaction_detail": R.transaction_detail(current, newest_flagged(current)),
         "recent_alerts": A.recent_alerts(alerts),
     }
 

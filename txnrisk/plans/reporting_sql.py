@@ -208,3 +208,11 @@ SELECT date_trunc('hour', event_time) AS hour, count(*) AS total_count,
        count(*) FILTER (WHERE prediction = 1) AS fraud_count
 FROM timed WHERE event_time IS NOT NULL GROUP BY 1
 """
+
+PREDICTION_STORE_COMPACTION_SQL = f"""
+WITH {CURRENT_STORE_CTE},
+w AS (SELECT transaction_id, model, count(*) AS n FROM prediction_log GROUP BY 1, 2)
+SELECT event_time::DATE AS event_date, count(*) AS n_rows, count(*) FILTER (WHERE prediction = 1) AS n_flagged,
+       sum(n)::BIGINT AS n_writes
+FROM timed JOIN w USING (transaction_id, model) GROUP BY 1
+"""

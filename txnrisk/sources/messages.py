@@ -27,14 +27,27 @@ def message_text(value: str | Column = "value") -> Column:
     return c.cast("string")
 
 
-def reject_reason(value: str | Column = "value") -> Column:
-    """Null for a valid message, else ``empty``, ``malformed`` or ``no_key``."""
-    raw = F.col(value) if isinstance(value, str) else value
+def _json_object(value: str | Column) -> tuple[Column, Column]:
+    """The message as a variant, and whether it is one JSON object."""
     # Inside an array with one more element, a text is one JSON value only if it makes one element.
-    parsed = F.from_json(F.concat(F.lit("["), message_text(raw), F.lit(",1]")), "array<variant>",
+    parsed = F.from_json(F.concat(F.lit("["), message_text(value), F.lit(",1]")), "array<variant>",
                          {**_JSON_OPTIONS, "allowSingleQuotes": "false"})
     message = F.get(parsed, F.lit(0))
-    is_object = (F.size(parsed) == 2) & F.startswith(F.schema_of_variant(message), F.lit("OBJECT"))
+    return message, (F.size(parsed) == 2) & F.startswith(F.schema_of_variant(message), F.lit("OBJECT"))
+
+
+def message_key(value: str | Column = "value") -> Column:
+    """The text ``trans_num`` of a message that is a JSON object, else null."""
+    message, is_object = _json_object(value)
+    key = F.try_variant_get(message, "$.trans_num", "variant")
+    return F.when(is_object & (F.schema_of_variant(key) == "STRING"),
+                  F.try_variant_get(message, "$.trans_num", "string"))
+
+
+def reject_reason(value: str | Column = "value") -> Column:
+    """Null for a valid message, else ``empty``, ``malformed`` or ``no_key``."""
+    raw = F.col(value) if isinstance(value, str) else value
+    message, is_object = _json_object(raw)
     key = F.try_variant_get(message, "$.trans_num", "variant")
     return (
         F.when(raw.isNull() | (F.length(raw) == 0), F.lit(REASON_EMPTY))
@@ -93,21 +106,21 @@ def rejects(messages: DataFrame) -> DataFrame:
     )
 
 
-def split_valid_and_rejects(messages: DataFrame, keep: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
-    """Both halves from one classification; persist the input if it is read twice."""
-    classified = classify(messages)
-    d = decode_fields("value")
-    valid = classified.where(F.col("reject_reason").isNull()).select(
-        "partition", "offset", *keep, *[d[c].alias(c) for c in HISTORY_COLUMNS]
-    )
-    bad = classified.where(F.col("reject_reason").isNotNull()).select(
-        "partition",
-        "offset",
-        "timestamp",
-        message_text("value").alias("raw"),
-        F.col("reject_reason").alias("reason"),
-    )
-    return valid, bad
+def decode_once(messages: DataFrame) -> DataFrame:
+    """Each message's position, ``reason`` (null when valid), ``fields`` if valid and ``raw`` text if not.
+
+    Persist this frame, not the messages, when both halves are needed.
+    """
+    valid = F.col("reject_reason").isNull()
+    return classify(messages).select(
+        "partition", "offset", "timestamp", F.col("reject_reason").alias("reason"),
+        F.when(valid, decode_fields("value")).alias("fields"), F.when(~valid, message_text("value")).alias("raw"))
+
+
+def split_valid_and_rejects(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The valid messages and the rejects of ``decode_once``."""
+    valid = decoded.where("reason is null").select("partition", "offset", "timestamp", "fields.*")
+    return valid, decoded.where("reason is not null").select("partition", "offset", "timestamp", "raw", "reason")
 
 
 def fill_numeric(df: DataFrame, columns: list[str] | None = None) -> DataFrame:

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from txnrisk.functions.columns import parse_txn_time, utc_date
 from txnrisk.functions.schema import STORE_COLUMNS
 
 PREDICTION_KEY = ("transaction_id", "model")
@@ -41,6 +42,27 @@ def current_predictions(log: DataFrame, model: str | None = None) -> DataFrame:
     return latest_by_key(log, PREDICTION_KEY, [F.col("write_id").desc()]).select(*STORE_COLUMNS)
 
 
+def compacted(log: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """The last write per key with all its columns, ``n_writes`` (writes of the key) and ``event_date``.
+
+    With ``earlier``, the result of the last run, only the writes after it are
+    merged in, so the work follows the store's keys and not the whole log.
+    """
+    writes = log.withColumn("n_writes", F.lit(1).cast("bigint"))
+    if earlier is not None:
+        last = earlier.agg(F.max("write_id")).first()[0]
+        if last is not None:
+            writes = writes.where(F.col("write_id") > last)
+        writes = earlier.drop("event_date").unionByName(writes)
+    key = Window.partitionBy(*PREDICTION_KEY)
+    latest = (
+        writes.withColumn("_rn", F.row_number().over(key.orderBy(F.desc("write_id"))))
+        .withColumn("n_writes", F.sum("n_writes").over(key))
+        .where("_rn = 1").drop("_rn")
+    )
+    return latest.withColumn("event_date", utc_date(parse_txn_time("trans_date_trans_time")))
+
+
 def write_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet") -> None:
     """Write one micro-batch as its own ``batch_id`` partition, replacing an earlier copy even if ``df`` is empty."""
     df.drop("batch_id").write.mode("overwrite").format(fmt).save(f"{path}/batch_id={int(batch_id)}")

@@ -17,6 +17,8 @@ TRAIN_TABLE = "txn_train"
 TEST_TABLE = "txn_test"
 MESSAGES_TABLE = "txn_messages"
 PREDICTION_LOG_TABLE = "prediction_log"
+ALERT_LOG_TABLE = "alert_log"
+HOLDOUT_TABLE = "holdout_predictions"
 
 
 def table_path(root: str, name: str) -> str:
