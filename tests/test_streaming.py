@@ -80,6 +80,19 @@ def test_stream_hourly_series_matches_sql(spark, sf001):
     assert_same(J.stream_hourly_series(spark, sf001), reporting_sql.STREAM_HOURLY_SERIES_SQL, sf001)
 
 
+def test_hourly_series_goes_on_with_new_files(spark, sf0001, scratch_dir):
+    log = read_table(spark, sf0001, "prediction_log").repartition(2, "transaction_id")
+    table = scratch_dir + "/tables/prediction_log.parquet"
+    log.where("write_id % 2 = 0").write.parquet(table)
+    J.stream_hourly_series(spark, scratch_dir + "/tables", scratch_dir + "/run")
+    log.where("write_id % 2 = 1").write.mode("append").parquet(table)
+    again = J.stream_hourly_series(spark, scratch_dir + "/tables", scratch_dir + "/run")
+    whole = J.stream_hourly_series(spark, sf0001)
+    assert _rows(again, again.columns) == _rows(whole, whole.columns)
+    batches = spark.read.parquet(scratch_dir + "/run/log").groupBy("batch_id").count().collect()
+    assert len(batches) == 2 and sum(r["count"] for r in batches) <= log.count()
+
+
 def test_decode_preview_keeps_every_message(spark, sf0001):
     out = J.stream_decode_preview(spark, sf0001)
     assert out.count() == read_table(spark, sf0001, "txn_messages").count()

@@ -64,23 +64,18 @@ def month_share_by_class(labelled: DataFrame) -> DataFrame:
 def category_share_diff(labelled: DataFrame) -> DataFrame:
     """Fraud share minus legitimate share per category seen in both classes.
 
-    One conditional aggregation per category; the two class totals come from
-    a scalar subquery.
+    The history is read once: the class totals are sums of the category counts.
     """
-    kept = labelled.where(F.col("category").isNotNull())
-    totals = kept.agg(
-        F.count_if(F.col(LABEL) == 0).alias("n0"), F.count_if(F.col(LABEL) == 1).alias("n1")
-    )
-    n0 = totals.select("n0").scalar()
-    n1 = totals.select("n1").scalar()
-    per = kept.groupBy("category").agg(
+    counts = labelled.where(F.col("category").isNotNull()).groupBy("category").agg(
         F.count_if(F.col(LABEL) == 0).alias("c0"), F.count_if(F.col(LABEL) == 1).alias("c1")
     )
+    everything = Window.partitionBy(F.lit(0))
+    per = counts.withColumns({"n0": F.sum("c0").over(everything), "n1": F.sum("c1").over(everything)})
     both = per.where((F.col("c0") > 0) & (F.col("c1") > 0))
     return both.select(
         "category",
-        (F.col("c0") / n0).alias("not_fraud_share"),
-        (F.col("c1") / n1).alias("fraud_share"),
+        (F.col("c0") / F.col("n0")).alias("not_fraud_share"),
+        (F.col("c1") / F.col("n1")).alias("fraud_share"),
     ).withColumn("diff", F.col("fraud_share") - F.col("not_fraud_share"))
 
 

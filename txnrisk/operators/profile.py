@@ -17,6 +17,7 @@ from txnrisk.functions.columns import date_epoch_seconds, epoch_seconds, parse_d
 from txnrisk.functions.schema import HISTORY_COLUMNS
 from txnrisk.operators.joins import salted_join
 from txnrisk.operators.ranks import exact_quantiles
+from txnrisk.sources.workspace import ensure_checkpoint_dir
 
 
 def _is_double(df: DataFrame, c: str) -> bool:
@@ -220,10 +221,9 @@ ISSUE_CONFLICTING_ID = "conflicting_id"
 def quality_issues(table: DataFrame, table_name: str, salt_buckets: int = 16) -> DataFrame:
     """Rule violations of one history table: ``(table, row_index, issue)``.
 
-    Row-local rules are plain filters. Repeats and conflicting ids come from
-    one aggregation over the 22 columns (each distinct row version with its
-    first ``row_index`` and count); copies are combined map-side. The
-    versions are then joined back to the rows with salted joins, so a row
+    Row-local rules are plain filters. Repeats and conflicts need an id that
+    occurs more than once, so ids are counted first and only the rows of repeated
+    ids are compared over all 22 columns. Joins back to the rows are salted: a row
     copied many times is spread over ``salt_buckets`` tasks.
     """
     cols = HISTORY_COLUMNS
@@ -237,18 +237,22 @@ def quality_issues(table: DataFrame, table_name: str, salt_buckets: int = 16) ->
         ).alias("_issues"),
     ).select("row_index", F.explode("_issues").alias("issue")).where(F.col("issue").isNotNull())
 
-    versions = table.groupBy(*cols).agg(F.min("row_index").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    repeated_ids = table.groupBy("trans_num").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("trans_num")
+    ensure_checkpoint_dir(table.sparkSession)
+    suspects = salted_join(
+        table, repeated_ids, ["trans_num"], "left_semi", salt_buckets, ["row_index"], null_safe=True).checkpoint()
+    versions = suspects.groupBy(*cols).agg(F.min("row_index").alias("_first"), F.count(F.lit(1)).alias("_n"))
     repeated_versions = versions.where(F.col("_n") > 1)
     # Copies of one row share every column, trans_num included, so a heavily
     # copied row is one hot key in both joins below; both are salted.
     repeated = (
-        salted_join(table, repeated_versions, cols, "inner", salt_buckets, ["row_index"], null_safe=True)
+        salted_join(suspects, repeated_versions, cols, "inner", salt_buckets, ["row_index"], null_safe=True)
         .where(F.col("row_index") > F.col("_first"))
         .select("row_index", F.lit(ISSUE_REPEATED_ROW).alias("issue"))
     )
     conflicted_ids = versions.groupBy("trans_num").agg(F.count(F.lit(1)).alias("_v")).where(F.col("_v") > 1)
     conflicting = salted_join(
-        table, conflicted_ids.select("trans_num"), ["trans_num"], "left_semi", salt_buckets, ["row_index"]
+        suspects, conflicted_ids.select("trans_num"), ["trans_num"], "left_semi", salt_buckets, ["row_index"]
     ).select("row_index", F.lit(ISSUE_CONFLICTING_ID).alias("issue"))
     return local.unionByName(repeated).unionByName(conflicting).select(
         F.lit(table_name).alias("table"), "row_index", "issue"

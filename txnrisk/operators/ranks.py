@@ -81,9 +81,9 @@ def exact_quantiles(
     """
     counts = value_counts(long, group, value)
     cum = running_counts(counts, [group], value, ["n"], buckets)
-    sizes = counts.groupBy(group).agg(F.sum("n").alias("_size"))
+    sizes = cum.groupBy(F.col(group).alias("_group")).agg(F.sum("n").alias("_size"))
     targets = sizes.select(
-        group,
+        "_group",
         F.explode(
             F.array(
                 *[
@@ -95,9 +95,9 @@ def exact_quantiles(
                 ]
             )
         ).alias("_t"),
-    ).select(group, "_t.qi", "_t.pos")
+    ).select("_group", "_t.qi", "_t.pos")
     targets = targets.select(
-        group,
+        "_group",
         "qi",
         (F.col("pos") - F.floor("pos")).alias("frac"),
         F.explode(
@@ -106,16 +106,16 @@ def exact_quantiles(
                 F.struct(F.lit(1).alias("side"), F.ceil("pos").cast("bigint").alias("idx")),
             )
         ).alias("_s"),
-    ).select(group, "qi", "frac", "_s.side", "_s.idx")
+    ).select("_group", "qi", "frac", "_s.side", "_s.idx")
     # A value covers 0-based ranks [cum_n - n, cum_n); the target table has
     # 2·len(probs) rows per group, so it is broadcast.
     hit = cum.join(
         F.broadcast(targets),
-        (cum[group] == targets[group])
-        & (targets["idx"] >= cum["cum_n"] - cum["n"])
-        & (targets["idx"] < cum["cum_n"]),
+        (F.col(group) == F.col("_group"))
+        & (F.col("idx") >= F.col("cum_n") - F.col("n"))
+        & (F.col("idx") < F.col("cum_n")),
         "inner",
-    ).select(cum[group].alias(group), "qi", "frac", "side", F.col(value).alias("_v"))
+    ).select(group, "qi", "frac", "side", F.col(value).alias("_v"))
     pair = hit.groupBy(group, "qi").agg(
         F.max(F.when(F.col("side") == 0, F.col("_v"))).alias("_lo"),
         F.max(F.when(F.col("side") == 1, F.col("_v"))).alias("_hi"),
