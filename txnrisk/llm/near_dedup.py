@@ -24,7 +24,7 @@ from __future__ import annotations
 from functools import reduce
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,33 +44,37 @@ LEADERS_TRIED = 3
 PAIRS_PER_ENTRY = 4
 
 
-def _shingle_set(text: str | None, width: int) -> np.ndarray:
-    words = hash_words((text or "").encode().lower())  # lower() of bytes changes A-Z only
+def _shingle_set(text: pa.StringScalar, width: int) -> np.ndarray:
+    """The hashed shingles of one text, read from its Arrow batch without copies of the other texts."""
+    words = hash_words(bytes(text.as_buffer() or b"").lower())  # lower() of bytes changes A-Z only
     return distinct(hash_shingles(words, width))
 
 
 def _sketch_udf(width: int, k: int):
-    @F.pandas_udf("n_shingles bigint, digest string, sketch array<bigint>")
-    def sketch(texts: pd.Series) -> pd.DataFrame:
-        rows = []
+    @F.arrow_udf("n_shingles bigint, digest string, sketch array<bigint>")
+    def sketch(texts: pa.Array) -> pa.Array:
+        sizes, digests, sketches = [], [], []
         for text in texts:
             found = _shingle_set(text, width)
-            digest = xxhash.xxh3_128_hexdigest(found.tobytes()) if len(found) else None
-            rows.append((len(found), digest, found[:k].view(np.int64)))
-        return pd.DataFrame(rows, columns=["n_shingles", "digest", "sketch"])
+            sizes.append(len(found))
+            digests.append(xxhash.xxh3_128_hexdigest(found.tobytes()) if len(found) else None)
+            sketches.append(found[:k].astype(np.int64))
+        return pa.StructArray.from_arrays(
+            [pa.array(sizes, pa.int64()), pa.array(digests, pa.string()), pa.array(sketches, pa.list_(pa.int64()))],
+            names=["n_shingles", "digest", "sketch"])
 
     return sketch
 
 
 def _similar_udf(width: int, percent: int):
-    def similar(a: str | None, b: str | None) -> bool:
+    def similar(a: pa.StringScalar, b: pa.StringScalar) -> bool:
         a, b = _shingle_set(a, width), _shingle_set(b, width)
         both = len(np.intersect1d(a, b, assume_unique=True))
         return both * 100 >= (len(a) + len(b) - both) * percent
 
-    @F.pandas_udf("boolean")
-    def compare(texts_a: pd.Series, texts_b: pd.Series) -> pd.Series:
-        return pd.Series(list(map(similar, texts_a, texts_b)), dtype=bool)
+    @F.arrow_udf("boolean")
+    def compare(texts_a: pa.Array, texts_b: pa.Array) -> pa.Array:
+        return pa.array(map(similar, texts_a, texts_b), pa.bool_())
 
     return compare
 
