@@ -226,7 +226,7 @@ def test_search_equals_scoring_every_document(spark, sf0001, monkeypatch):
     rows = docs.collect()
     frequent = [w for w, _ in Counter(w for r in rows for w in set(re.findall("[a-z]+", r.text.lower()))).most_common(40)]
     queries = [(i, " ".join(frequent[i : i + 5])) for i in range(30)] + [(30, None), (31, "nowheretobefound")]
-    index = search.build_index(np.array([r.doc_id for r in rows]), [r.text for r in rows], 400.0)
+    index = search.build_index(np.array([r.doc_id for r in rows]), [r.text for r in rows])
     found = search.ShardIndex(index, 400.0)
     terms = [Counter(search.terms_of(r.text).tolist()) for r in rows]
     for _, query in queries[:30]:
@@ -239,3 +239,26 @@ def test_search_equals_scoring_every_document(spark, sf0001, monkeypatch):
         assert [s for _, s in got] == pytest.approx([s for _, s in expected])
     answers = search.search(docs, spark.createDataFrame(queries, "query_id bigint, text string")).collect()
     assert {r.query_id for r in answers} == set(range(30)) and max(r["rank"] for r in answers) == 10
+
+
+def test_search_asks_for_every_word_of_a_long_text(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(search, "WORDS_PER_SHARD", 20_000)
+    monkeypatch.setattr(search, "BLOCK", 4)
+    docs = spark.read.parquet(f"{sf0001}/documents.parquet").select("doc_id", "text").unionByName(
+        spark.createDataFrame([(-1, "onlyhere neverelse"), (-2, None)], "doc_id bigint, text string"))
+    rows = docs.collect()
+    terms = {r.doc_id: Counter(search.terms_of(r.text).tolist()) for r in rows}
+    mean = sum(d.total() for d in terms.values()) / len(rows)
+    df = Counter(t for d in terms.values() for t in d)
+    idf = {t: math.log(1 + (len(rows) - n + 0.5) / (n + 0.5)) for t, n in df.items()}
+    asked = [-1, -2, *sorted(terms)[2:22]]
+    queries = docs.where(F.col("doc_id").isin(asked)).withColumnRenamed("doc_id", "query_id")
+    found = {}
+    for r in search.search(docs, queries).orderBy("query_id", "rank").collect():
+        found.setdefault(r.query_id, []).append((r.doc_id, r.score))
+    assert [i for i, _ in found[-1]] == [-1] and -2 not in found
+    for query in asked[2:]:
+        scores = sorted((-sum(idf[t] * search.term_weight(d[t], d.total(), mean) for t in terms[query] if t in d), i)
+                        for i, d in terms.items())
+        assert [s for _, s in found[query]] == pytest.approx([-s for s, _ in scores[:10]])
+        assert [i for i, _ in found[query]] == [i for _, i in scores[:10]]
