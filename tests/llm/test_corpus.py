@@ -197,6 +197,16 @@ def test_licence_texts_and_mentions(spark):
     assert found == [["MIT"], ["MIT"], ["MIT"], [], [], [], ["Apache-2.0", "CC-BY-NC-4.0"], []]
 
 
+def test_licences_in_wrapped_comments_and_after_other_headers(spark):
+    grant, notice = licences.SENTENCES["mit-grant"], licences.SENTENCES["mit-notice"]
+    header = " * " + grant.replace("whom the Software", "whom the\n * Software").replace("the Software without", "the\n * Software without")
+    texts = [f"/*\n{header}:\n *\n * {notice}.\n */", f"{notice}.\n\n{grant}:\n\n{notice}.", f"{notice}.\n\n{grant}:",
+             "It was never\nreleased under the MIT License"]
+    found = licences.with_licences(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [r.licence for r in found] == ["MIT", "MIT", None, None]
+    assert found[1].licence_sentences == ["mit-notice", "mit-grant"]
+
+
 def test_archives_return_every_page(spark, scratch_dir):
     pages = [(i, "http://x.example/a b\n", f"<p>{i % 7}</p>" * 30) for i in range(50)]
     pages += [(50, None, None), (51, "u", ""), (52, "u", "short"), (53, "u", "short"), (54, "u", "é\r\n\r\n" * 99)]

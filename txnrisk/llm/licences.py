@@ -1,9 +1,10 @@
 """Licences that documents declare, found by their sentences.
 
-A text is cut into sentences, each reduced to lower-case letters, digits and single
-blanks. Known licence sentences have identifiers, and a licence is recognised when
-the identifiers of its rule occur in the text in order. The first rule that matches
-names the licence, so complete licence texts come before mere mentions.
+A text is reduced to lower-case words and marks where a sentence may end. Known
+licence sentences, which start and end at such marks and may run across others, as
+wrapped lines do, have identifiers. A licence is recognised when the identifiers of
+its rule occur in the text in order. The first rule that matches names the licence,
+so complete licence texts come before mere mentions.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.sources.tables import read_table
 
-#: A sentence ends at its stop mark, at an empty line, and before a line that starts with a capitalised word.
+#: A sentence may end at its stop mark, at an empty line, and before a line that starts with a capitalised word.
 SENTENCE_END = r"[.:;!?]+(?=\s|$)|\n(?=\s*\n|\s*[\"(*#/-]*\s*[A-Z][a-z]|\s*$)"
 
 #: Sentences of public licences, and of notices that name one, by identifier.
@@ -66,39 +67,40 @@ RULES = [
 ]
 
 
-def _plain(sentence: str) -> str:
-    return " ".join(re.findall("[a-z0-9]+", sentence.lower()))
+def _pattern(sentence: str) -> str:
+    """A pattern for the sentence's words, with blanks and marks before each."""
+    return "".join(f"[ |]+{word}" for word in re.findall("[a-z0-9]+", sentence.lower()))
 
 
-def _known_sentences() -> Column:
-    """A map from plain sentences to identifiers; one that holds a stop mark is known by its last part."""
-    pairs = [F.lit(x) for name, sentence in SENTENCES.items()
-             for x in (_plain(re.split(SENTENCE_END, sentence)[-1]), name)]
-    return F.create_map(*pairs)
+#: Longer sentences first, as some begin with others.
+_PATTERNS = sorted(((_pattern(sentence), name) for name, sentence in SENTENCES.items()), key=lambda p: -len(p[0]))
+_ANY_SENTENCE = "(?<=[|])(?:" + "|".join(pattern for pattern, _ in _PATTERNS) + ")(?= ?[|])"
 
 
 def sentence_ids(text: Column) -> Column:
-    """Identifiers of the licence sentences in a text, in order of their first occurrence."""
-    known = _known_sentences()
+    """Identifiers of the licence sentences in a text, in order and with repeats."""
+    marked = F.concat(F.lit("| "), F.regexp_replace(text, SENTENCE_END, "| "), F.lit("|"))
+    words = F.regexp_replace(F.lower(marked), "[^a-z0-9|]+", " ")
 
     def identify(sentence: Column) -> Column:
-        return F.try_element_at(known, F.trim(F.regexp_replace(F.lower(sentence), "[^a-z0-9]+", " ")))
+        return F.coalesce(*[F.when(sentence.rlike(f"^{pattern}$"), F.lit(name)) for pattern, name in _PATTERNS])
 
-    return F.array_distinct(F.array_compact(F.transform(F.split(text, SENTENCE_END), identify)))
+    return F.transform(F.regexp_extract_all(words, F.lit(_ANY_SENTENCE), F.lit(0)), identify)
 
 
 def with_licences(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """``docs`` with licence_sentences, licences and licence, replacing columns of these names.
 
-    licences holds every recognised licence in the order of the rules, licence the
-    first of them, or null. Texts without licence sentences, and null texts, have
+    licence_sentences names each sentence once. licences holds every recognised
+    licence in the order of the rules, licence the first of them, or null. Texts without licence sentences, and null texts, have
     empty arrays.
     """
     found = docs.withColumn("licence_sentences", F.coalesce(sentence_ids(F.col(text_col)), F.array().cast("array<string>")))
     sequence = F.concat(F.lit(" "), F.array_join("licence_sentences", "  "), F.lit(" "))
-    matched = [F.when(sequence.rlike(".*".join(f" {i} " for i in ids)), F.lit(name)) for name, ids in RULES]
+    # The earliest place of each identifier leaves most room for the next, so no other place is tried.
+    matched = [F.when(sequence.rlike("^" + "".join(f"(?>.*? {i} )" for i in ids)), F.lit(name)) for name, ids in RULES]
     return found.withColumn("licences", F.array_distinct(F.array_compact(F.array(*matched)))).withColumn(
-        "licence", F.get("licences", F.lit(0)))
+        "licence", F.get("licences", F.lit(0))).withColumn("licence_sentences", F.array_distinct("licence_sentences"))
 
 
 def document_licences(spark: SparkSession, tables: str) -> DataFrame:
