@@ -207,6 +207,32 @@ def test_licences_in_wrapped_comments_and_after_other_headers(spark):
     assert found[1].licence_sentences == ["mit-notice", "mit-grant"]
 
 
+def test_licences_with_names_and_of_other_families(spark):
+    """The holders and programs named here are made up."""
+    assert all(re.search(licences.HINT, re.sub(r"licensed\|released\|distributed\|available", "released", s)) for s in licences.SENTENCES.values())
+    bsd = ".\n".join(licences.SENTENCES[i] for i in ("bsd-grant", "bsd-source", "bsd-binary"))
+    gnu = ("{} is free software; you can redistribute it and/or\nmodify it under the terms of the GNU {}\nPublic License as published by the "
+           "Free Software Foundation; either\nversion {} of the License, or (at your option) any later version.")
+    eclipse = "This program and the accompanying materials are made\navailable under the terms of the Eclipse Public License {}\nwhich {} https://www.eclipse.org/legal/"
+    cases = {
+        bsd + ".\nNeither the name of Example Inc. nor the names of its contributors may be used to endorse or promote products "
+              "derived from this software without specific prior written permission.": "BSD-3-Clause",
+        bsd + ".": "BSD-2-Clause",
+        gnu.format("This library", "Lesser General", "2.1"): "LGPL-2.1-or-later",
+        gnu.format("Sample Tool", "Affero General", "3"): "AGPL-3.0-or-later",
+        gnu.format("This program", "General", "2"): "GPL-2.0-or-later",
+        "/* This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy": "MPL-2.0",
+        eclipse.format("2.0", "is available at"): "EPL-2.0",
+        eclipse.format("v1.0", "accompanies this distribution, and is available at"): "EPL-1.0",
+        "# SPDX-License-Identifier: LGPL-3.0-only\nimport os": "LGPL-3.0-only",
+        "This project is licensed under the terms of the Mozilla Public License 2.0.": "MPL-2.0",
+        "This work is licensed under the GNU General Public License, version 3.": "GPL-3.0-only",
+        "The Eclipse Public License 2.0 is long.": None,
+    }
+    found = licences.with_licences(documents(spark, list(cases))).orderBy("doc_id").collect()
+    assert [r.licence for r in found] == list(cases.values())
+
+
 def test_archives_return_every_page(spark, scratch_dir):
     pages = [(i, "http://x.example/a b\n", f"<p>{i % 7}</p>" * 30) for i in range(50)]
     pages += [(50, None, None), (51, "u", ""), (52, "u", "short"), (53, "u", "short"), (54, "u", "é\r\n\r\n" * 99)]
