@@ -129,6 +129,13 @@ def test_rounds_of_leaders_do_not_change_groups(spark, sf0001, monkeypatch):
     assert found == expected
 
 
+def test_a_table_loaded_twice_keeps_one_row_per_document(spark):
+    docs = documents(spark, ["a b c d e f", "a b c d e f", "g h i j k l"]).unionByName(
+        spark.createDataFrame([(None, "m n", "en", "s", 0)], SCHEMA))
+    kept = near_dedup.without_near_duplicates(docs.unionByName(docs)).collect()
+    assert sorted(str(r.doc_id) for r in kept) == ["0", "2", "None", "None"]
+
+
 def test_boundaries_have_the_least_padding():
     lengths, counts = np.array([1.0, 4, 5, 9, 20, 21]), np.array([9, 1, 7, 2, 1, 3])
 

@@ -267,6 +267,10 @@ def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` without all but one document of each near-duplicate group, on five-word shingles."""
+    """``docs`` without all but one document of each near-duplicate group, on five-word shingles.
+
+    Of rows with the same id and text one stays; rows without an id all stay.
+    """
     dropped = near_duplicates(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti")
+    left = docs.join(dropped, "doc_id", "left_anti")
+    return left.where("doc_id is not null").dropDuplicates(["doc_id", "text"]).unionByName(left.where("doc_id is null")).select(*docs.columns)
