@@ -121,10 +121,17 @@ def test_near_duplicates_match_brute_force(spark, odd_docs, width):
     assert found == groups_plainly(docs.collect(), width)
 
 
-def test_rounds_of_leaders_do_not_change_groups(spark, sf0001, monkeypatch):
+@pytest.mark.parametrize("shingles", [1_000_000, 2_000])
+def test_long_lists_and_blocks_do_not_change_groups(spark, sf0001, monkeypatch, shingles):
     docs = spark.read.parquet(f"{sf0001}/documents.parquet")
+    rng = random.Random(9)
+    base = [str(rng.randrange(10_000)) for _ in range(100)]  # copies on both sides of the limit
+    edited = [" ".join(str(rng.randrange(10_000)) if rng.random() < 0.05 else w for w in base) for _ in range(150)]
+    docs = docs.select("doc_id", "text").unionByName(documents(spark, edited).select(F.col("doc_id") - 1000, "text").toDF("doc_id", "text"))
     expected = groups_plainly(docs.collect(), 2)
-    monkeypatch.setattr(near_dedup, "PAIRS_PER_ENTRY", 0)
+    assert 1 < len({group for i, (_, group) in expected.items() if i < 0}) < 150
+    monkeypatch.setattr(near_dedup, "SHORT_LIST", 3)
+    monkeypatch.setattr(near_dedup, "SHINGLES_PER_BLOCK", shingles)
     found = {r.doc_id: (r.n_shingles, r.component_id) for r in near_dedup.near_duplicates(docs, width=2).collect()}
     assert found == expected
 

@@ -1,22 +1,17 @@
 """Near-duplicate documents by bottom-k sketches and exact Jaccard similarity.
 
-One hash function orders all word shingles. A document keeps its ``k``
-smallest hashes, and an inverted list per retained hash brings documents
-together. Three steps keep that cheap without losing links:
-
-* Documents with equal shingle sets form one class, handled once.
-* Two similar documents share most of their retained hashes, so each document
-  enters only the lists of its rarest ones, and a pair must meet in several lists
-  (the prefix-filter principle: sets of size k that share t elements share s of
-  them within their k - t + s rarest). Hashes of common phrases, or a single odd
-  phrase, never bring unrelated documents together.
-* Where lists are long, a document is first compared with the few most promising
-  of some leading members, round after round. That connects most similar
-  documents, and only pairs between groups still apart remain to be compared, so
-  a million near copies cost a few million comparisons and not their square.
-
-Candidate pairs pass an estimate from the union of both sketches and are then
-confirmed on the full shingle sets.
+One hash function orders all word shingles. A document keeps its ``k`` smallest
+hashes, and an inverted list per retained hash brings documents together. Documents
+with equal shingle sets form one class, handled once, and each enters only the lists
+of its rarest hashes: sets of size k that share t elements share one of them within
+their k - t + 1 rarest (the prefix-filter principle).
+
+* In a short list, pairs pass an estimate from the union of both sketches and are then
+  confirmed on the full shingle sets, most promising ones first.
+* A long list comes from many near copies of one text. Its documents are compared with
+  each other where they are, through an index of their full sets, and only as many
+  links leave the task as connect them. A document whose group is settled is not
+  compared again, and lists too large for one task are compared block by block.
 """
 
 from __future__ import annotations
@@ -36,12 +31,10 @@ SKETCH_SIZE = 24
 #: Retained hashes that two documents at the similarity limit share, at least, in
 #: all but about 1 of 100,000 cases (binomial tail for 24 draws at 0.8).
 SHARED_AT_LEAST = 11
-#: Lists in which two documents must meet to be compared, if they keep so many hashes.
-MEETINGS = 3
-#: Members of its lists that a document is compared with in each round that forms groups.
-LEADERS_TRIED = 3
-#: Pairs per list entry up to which comparing all pairs still apart costs less than another such round.
-PAIRS_PER_ENTRY = 4
+#: Members up to which a list is short.
+SHORT_LIST = 32
+#: Shingles of the documents that are compared in one task, on average.
+SHINGLES_PER_BLOCK = 2_000_000
 
 
 def _shingle_set(text: pa.StringScalar, width: int) -> np.ndarray:
@@ -80,51 +73,46 @@ def _similar_udf(width: int, percent: int):
 
 
 def _rare_lists(classes: DataFrame, percent: int) -> DataFrame:
-    """(value, doc, meetings) rows: each document in the lists of its rarest retained hashes that others share."""
+    """(value, doc) rows: each document in the lists of its rarest retained hashes that others share."""
     size = F.size("sketch")
     # Small sets are kept whole and share at least `percent` of their elements with any partner.
     shared = F.when(F.col("n_shingles") * 100 <= SKETCH_SIZE * percent,
                     F.ceil(F.col("n_shingles") * percent / 100)).otherwise(SHARED_AT_LEAST)
-    meetings = F.least(shared, F.lit(MEETINGS)).cast("int")
-    entries = classes.select("doc", size.alias("size"), meetings.alias("meetings"),
-                             (size - shared + meetings).cast("int").alias("prefix"),
+    entries = classes.select("doc", size.alias("size"), (size - shared + 1).cast("int").alias("prefix"),
                              F.explode("sketch").alias("value"))
     lists = entries.groupBy("value").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
     return (
         entries.join(lists, "value")
-        .groupBy("doc", "size", "prefix", "meetings")
+        .groupBy("doc", "size", "prefix")
         .agg(F.sort_array(F.collect_list(F.struct("members", "value"))).alias("common"))
         # Hashes that no other document has are the rarest and fill the prefix first.
         .withColumn("room", F.col("prefix") - (F.col("size") - F.size("common")))
         .where("room > 0")
-        .select("doc", "meetings", F.explode(F.expr("slice(common, 1, room)")).alias("entry"))
-        .select("entry.value", "doc", "meetings")
+        .select("doc", F.explode(F.expr("slice(common, 1, room)")).alias("entry"))
+        .select("entry.value", "doc")
     )
 
 
-def _met(pairs: DataFrame) -> DataFrame:
-    """The pairs (a, b) that have enough rows, one for each list in which they met."""
-    return pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("met"), F.min("needed").alias("needed")).where(
-        "met >= needed").select("a", "b")
-
-
 def _union_estimate(a: Column, b: Column) -> Column:
     """Share of the union's smallest hashes that both sketches hold."""
     union = F.slice(F.array_sort(F.array_union(a, b)), 1, SKETCH_SIZE)
     return F.size(F.array_intersect(union, F.array_intersect(a, b))) / F.size(union)
 
 
-def _estimated(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) that the sketches and set sizes leave possible, with the estimated similarity."""
-    side = lambda c: classes.select(F.col("doc").alias(c), F.col("sketch").alias(f"sketch_{c}"),
-                                    F.col("n_shingles").alias(f"n_{c}"))
-    return (
-        pairs.join(side("a"), "a").join(side("b"), "b")
-        .where(F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent)
-        .withColumn("estimate", _union_estimate(F.col("sketch_a"), F.col("sketch_b")))
-        .where(F.col("estimate") * SKETCH_SIZE >= SHARED_AT_LEAST)
-        .select("a", "b", "estimate")
+def _promising_pairs(lists: DataFrame, classes: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """(a, b, estimate) of documents of different groups that meet in a list and may be similar by size and sketch."""
+    known = classes.select("doc", "n_shingles", "sketch").join(groups, "doc", "left").withColumn(
+        "component", F.coalesce("component", "doc"))
+    entries = lists.join(known, "doc")
+    side = lambda c: entries.select("value", F.col("doc").alias(c), F.col("component").alias(f"of_{c}"),
+                                    F.col("sketch").alias(f"sketch_{c}"), F.col("n_shingles").alias(f"n_{c}"))
+    estimate = _union_estimate(F.col("sketch_a"), F.col("sketch_b"))
+    possible = (
+        (F.col("a") < F.col("b")) & (F.col("of_a") != F.col("of_b"))
+        & (F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent)
+        & (estimate * SKETCH_SIZE >= SHARED_AT_LEAST)
     )
+    return side("a").join(side("b"), "value").where(possible).groupBy("a", "b").agg(F.first(estimate).alias("estimate"))
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
@@ -170,45 +158,81 @@ def connected_components(edges: DataFrame) -> DataFrame:
         state = now
 
 
-def _still_apart(lists: DataFrame, groups: DataFrame | None) -> DataFrame:
-    """(value, doc, component) rows of the lists whose documents are not all connected yet."""
-    if groups is None:
-        return lists.withColumn("component", F.col("doc"))
-    grouped = lists.join(groups, "doc", "left").select(
-        "value", "doc", "meetings", F.coalesce("component", "doc").alias("component"))
-    split = grouped.groupBy("value").agg(
-        F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
-    return grouped.join(split.select("value"), "value")
-
-
-def _pairs_apart(apart: DataFrame) -> tuple[int, int]:
-    """Rows of the lists, and pairs in them between different components."""
-    members = apart.groupBy("value", "component").agg(F.count(F.lit(1)).alias("n"))
-    lists = members.groupBy("value").agg(
-        F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("within"))
-    found = lists.agg(F.sum("n"), F.sum((F.col("n") * F.col("n") - F.col("within")) / 2)).first()
-    return tuple(int(x or 0) for x in found)
-
-
-def _closest_leaders(apart: DataFrame, classes: DataFrame, percent: int, seed: int) -> DataFrame:
-    """Pairs (a, b) of each document with the most similar of some members of other components in its lists."""
-    # One order for all lists: the same few documents lead wherever they occur.
-    order = F.xxhash64("component", F.lit(seed)), F.xxhash64("doc", F.lit(seed))
-    member = F.struct("doc", "component", "meetings")
-    leaders = apart.groupBy("value").agg(F.array_distinct(F.array(
-        F.min_by(member, F.struct(*order)), F.max_by(member, F.struct(*order)), F.min_by(member, order[1]))).alias("leaders"))
-    pairs = (
-        apart.join(leaders, "value").select("doc", "component", "meetings", F.explode("leaders").alias("leader"))
-        .where("component != leader.component")
-        .select(F.col("leader.doc").alias("a"), F.col("doc").alias("b"),
-                F.least("meetings", "leader.meetings").alias("needed"))
-    )
-    return (
-        _estimated(_met(pairs), classes, percent)
-        .groupBy("b").agg(F.sort_array(F.collect_list(F.struct("estimate", "a")), asc=False).alias("found"))
-        .select("b", F.explode(F.slice("found", 1, LEADERS_TRIED)).alias("leader"))
-        .select("leader.a", "b")
-    )
+def connecting_links(sets: list[np.ndarray], groups: np.ndarray, asked: np.ndarray, percent: int,
+                     settled: bool = True) -> list[tuple[int, int]]:
+    """Links (positions in ``sets``) that connect the groups of similar sets; links within a group add nothing.
+
+    Only ``asked`` sets are compared with all others. Of those, a set is left out if it
+    has joined the largest group (unless not ``settled``): what links that group to
+    another one is found from the other one.
+    """
+    sizes, groups = np.array([len(s) for s in sets]), groups.copy()
+    owners, values = np.repeat(np.arange(len(sets)), sizes), np.concatenate(sets)
+    order = np.argsort(values, kind="stable")
+    owners, values = owners[order], values[order]
+    links, compared = [], np.zeros(len(sets), dtype=bool)
+
+    def compare(x: int) -> None:
+        compared[x] = True
+        first, last = np.searchsorted(values, sets[x], "left"), np.searchsorted(values, sets[x], "right")
+        counts = last - first
+        at = np.arange(counts.sum()) + np.repeat(first - np.concatenate([[0], np.cumsum(counts)[:-1]]), counts)
+        both = np.bincount(owners[at], minlength=len(sets))
+        similar = np.flatnonzero(both * 100 >= (sizes[x] + sizes - both) * percent)
+        for y in similar[np.unique(groups[similar], return_index=True)[1]]:
+            if groups[y] != groups[x]:
+                links.append((x, int(y)))
+                groups[groups == groups[y]] = groups[x]
+
+    if settled:
+        for x in np.flatnonzero(asked):
+            if np.count_nonzero(groups == groups[x]) == 1:
+                compare(x)
+        names, members = np.unique(groups, return_counts=True)
+        asked = asked & (groups != names[np.argmax(members)])
+    for x in np.flatnonzero(asked & ~compared):
+        compare(x)
+    return links
+
+
+def _links_in_blocks(entries: DataFrame, texts: DataFrame, width: int, percent: int, settled: bool) -> DataFrame:
+    """(a, b) links between the groups that meet in a block; ``entries`` has block columns, doc, component and asked."""
+    blocks = [c for c in entries.columns if c not in ("doc", "component", "asked")]
+
+    def link(docs: pa.Table) -> pa.Table:
+        sets = [_shingle_set(text, width) for text in docs["text"]]
+        names = docs["doc"]
+        groups = docs["component"].dictionary_encode().combine_chunks().indices.to_numpy()
+        links = connecting_links(sets, groups, docs["asked"].to_numpy(), percent, settled)
+        return pa.table({"a": names.take(pa.array([a for a, _ in links], pa.int64())),
+                         "b": names.take(pa.array([b for _, b in links], pa.int64()))})
+
+    kind = dict(entries.dtypes)["doc"]
+    return texts.join(sized_for_join(entries), "doc").groupBy(*blocks).applyInArrow(link, f"a {kind}, b {kind}")
+
+
+def _links_in_long_lists(lists: DataFrame, classes: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """(a, b) links that connect all similar documents that meet in ``lists``."""
+    sized = lists.join(classes.select("doc", "n_shingles"), "doc")
+    blocks = sized.groupBy("value").agg(F.ceil(F.sum("n_shingles") / SHINGLES_PER_BLOCK).alias("blocks"))
+    placed = durable(lists.join(blocks, "value").withColumn("block", F.pmod(F.xxhash64("doc"), F.col("blocks"))))
+    first = durable(_links_in_blocks(
+        placed.select("value", "block", "doc", F.col("doc").alias("component"), F.lit(True).alias("asked")),
+        texts, width, percent, settled=True))
+    split = placed.where("blocks > 1")
+    if split.isEmpty():
+        return first
+    # Documents outside the largest group of their list are compared with the other blocks, too.
+    grouped = split.join(connected_components(first), "doc", "left").withColumn("component", F.coalesce("component", "doc"))
+    sizes = grouped.groupBy("value", "component").agg(F.count(F.lit(1)).alias("n"))
+    largest = sizes.groupBy("value").agg(F.max_by("component", F.struct("n", "component")).alias("largest"))
+    grouped = durable(grouped.join(largest, "value").withColumn("asked", F.col("component") != F.col("largest")))
+    every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    asked = grouped.where("asked").select("value", F.col("block").alias("of"), every.alias("block"), "doc", "component", "asked")
+    askers = grouped.where("asked").select("value", F.col("block").alias("of")).distinct()
+    held = grouped.join(askers, "value").where("not asked or of != block").select(
+        "value", "of", "block", "doc", "component", F.lit(False).alias("asked"))
+    return first.unionByName(_links_in_blocks(asked.unionByName(held), texts, width, percent, settled=False))
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -230,21 +254,19 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     )
     lists = durable(_rare_lists(classes, percent))
 
-    links, groups, before = [], None, None
-    while True:
-        apart = durable(_still_apart(lists, groups))
-        entries, pairs = _pairs_apart(apart)
-        if pairs <= PAIRS_PER_ENTRY * entries or before and pairs > 0.7 * before:
-            break
-        before = pairs
-        closest = _closest_leaders(apart, classes, percent, seed=len(links))
-        links.append(durable(_confirmed(closest, texts, width, percent)))
-        groups = connected_components(reduce(DataFrame.unionByName, links))
-    side = lambda c: apart.select("value", F.col("doc").alias(c), F.col("component").alias(f"component_{c}"),
-                                  F.col("meetings").alias(f"meetings_{c}"))
-    rest = side("a").join(side("b"), "value").where("component_a < component_b").select(
-        "a", "b", F.least("meetings_a", "meetings_b").alias("needed"))
-    links.append(_confirmed(_estimated(_met(rest), classes, percent), texts, width, percent))
+    sizes = lists.groupBy("value").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
+    lists = durable(lists.join(sizes, "value"))
+    long, short = lists.where(F.col("members") > SHORT_LIST), lists.where(F.col("members") <= SHORT_LIST)
+
+    links = [durable(_links_in_long_lists(long.drop("members"), classes, texts, width, percent))]
+    groups = connected_components(links[0])
+    pairs = durable(_promising_pairs(short.drop("members"), classes, groups, percent))
+    closest = pairs.groupBy("b").agg(F.max_by("a", F.struct("estimate", "a")).alias("a"))
+    links.append(durable(_confirmed(closest, texts, width, percent)))
+    groups = connected_components(reduce(DataFrame.unionByName, links))
+    group_of = lambda c: groups.select(F.col("doc").alias(c), F.col("component").alias(f"of_{c}"))
+    apart = pairs.join(closest, ["a", "b"], "left_anti").join(group_of("a"), "a", "left").join(group_of("b"), "b", "left")
+    links.append(_confirmed(apart.where(F.coalesce("of_a", "a") != F.coalesce("of_b", "b")), texts, width, percent))
 
     # A document whose rows fall into several classes links those classes.
     same_id = sketched.join(classes.select("digest", F.col("doc").alias("a")), "digest").select(
