@@ -94,6 +94,33 @@ def test_languages_of_odd_texts(spark, odd_docs, no_docs):
     assert nothing.where("lang_pred != 'und' or not rejected").count() == 0
 
 
+def test_languages_of_few_texts_are_learned_and_numbers_are_no_letters(spark):
+    finnish = [f"tämä on suomenkielinen lause numero {w} ja se toistuu" for w in "yksi kaksi kolme neljä viisi".split()]
+    rows = [(i, finnish[i % 5], "fi") for i in range(20_000)] + [(i, f"this is an english sentence with word{i}", "en") for i in range(500)]
+    model = language.fit_languages(spark.createDataFrame(rows, "doc_id bigint, text string, lang string"))
+    assert set(model.languages) == {"fi", "en"}
+    assert model.predict(["½ ² Ⅷ", "tämä lause"])["lang_pred"].tolist() == ["und", "fi"]
+
+
+def test_pipeline_stages_keep_columns_ids_and_copies(spark, sf0001):
+    """Rows without an id, repeated rows and columns named like results go through all stages."""
+    docs = spark.read.parquet(f"{sf0001}/documents.parquet").withColumns({"kept": F.lit("mine"), "score": F.lit(7), "n_words": F.lit("x")})
+    docs = docs.withColumn("doc_id", F.when(F.col("doc_id") % 10 > 0, F.col("doc_id"))).checkpoint()
+    left = {r.text for r in docs.collect()}
+    for stage in (host_rules.good_documents, language.documents_in_known_languages, near_dedup.without_near_duplicates, mixing.mixed):
+        for given in (docs.limit(0), docs):
+            docs = stage(given).checkpoint()
+            assert docs.columns == given.columns and docs.where("kept != 'mine' or score != 7 or n_words != 'x'").isEmpty()
+        assert docs.where("doc_id is null").count() > 5 and {r.text for r in docs.collect()} <= left
+    rows = packing.packed_texts(docs).collect()
+    assert len(rows) == docs.count() and all(r.n_tokens == len(WORD.findall(r.text)) for r in rows)
+    assert len({r.text for r in rows}) < len(rows)
+    placed = packing.pack(docs, text.word_count(F.col("text")), tokens_per_batch=4096, keep=["text"]).collect()
+    batches = {r.bucket_length: r.batch for r in sorted(placed, key=lambda r: r.batch or 0)}
+    copies = Counter((r.text, r.batch) for r in placed if batches[r.bucket_length] >= 2)
+    assert copies and max(copies.values()) == 1
+
+
 def groups_plainly(docs, width):
     sets = {}
     for row in docs:
@@ -197,8 +224,8 @@ def test_shards_are_even_and_rebalancing_moves_little(spark, sf001, scratch_dir)
     sizes = Counter()
     for row in rows:
         sizes[row.virtual_slot] += row["size"]
-    first = slots.SlotMap.load(spark, scratch_dir, 1)
-    second = slots.rebalanced(first, sizes, 41)
+    assert slots.shard_documents(docs, scratch_dir, 41).first().map_version == 2
+    first, second = slots.SlotMap.load(spark, scratch_dir, 1), slots.latest_map(spark, scratch_dir)
     moved = {s for s in first.shard_of if first.shard_of[s] != second.shard_of[s]}
     assert second.version == 2 and 0 < sum(sizes[s] for s in moved) < 0.06 * sum(sizes.values())
 

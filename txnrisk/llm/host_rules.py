@@ -118,5 +118,6 @@ def document_quality(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def good_documents(docs: DataFrame) -> DataFrame:
-    """The documents that the quality rules keep, with the columns of ``docs``."""
-    return judge_documents(docs).where("kept").select(*docs.columns)
+    """The documents that the quality rules keep, with all columns of ``docs`` as they are."""
+    judged = judge_documents(docs.select("text", "source", F.struct("*").alias("_document")))
+    return judged.where("kept").select("_document.*")

@@ -9,7 +9,6 @@ farther from it than nearly all sampled texts were is rejected.
 
 from __future__ import annotations
 
-import re
 import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -25,7 +24,6 @@ from txnrisk.sources.tables import read_table
 
 FEATURES = 1 << 13
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 _TEXTS_AT_ONCE = 500
 
 
@@ -35,6 +33,10 @@ def _letters() -> np.ndarray:
     return np.fromiter((chr(code).isalpha() for code in range(sys.maxunicode + 1)), dtype=bool)
 
 
+def _has_letter(text: str) -> bool:
+    return any(map(str.isalpha, text))
+
+
 def _trigrams(text: str) -> np.ndarray:
     """How often each hashed trigram occurs in the lower-cased words, with one blank for all between them."""
     codes = np.frombuffer(f"  {text.lower()}  ".encode("utf-32-le"), dtype=np.uint32)
@@ -80,7 +82,7 @@ class LanguageModel:
     def predict(self, texts: list[str | None]) -> pd.DataFrame:
         """lang_pred, score (cosine, 0 to 1) and rejected for each text."""
         found = pd.DataFrame({"lang_pred": UNKNOWN, "score": 0.0, "rejected": True}, index=range(len(texts)))
-        known = [i for i, text in enumerate(texts) if text and _LETTER.search(text)] if self.languages else []
+        known = [i for i, text in enumerate(texts) if text and _has_letter(text)] if self.languages else []
         for start in range(0, len(known), _TEXTS_AT_ONCE):
             some = known[start : start + _TEXTS_AT_ONCE]
             cosines = _vectors([texts[i] for i in some], self.idf) @ self.centroids.T
@@ -103,7 +105,8 @@ def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "
     """
     rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where(
         "lang is not null and length(text) > 0")
-    share = rows.groupBy("lang").agg((texts_per_language / F.count(F.lit(1))).alias("share"))
+    # Copies count once, so that a language of a few much repeated texts is learned from all of them.
+    share = rows.groupBy("lang").agg((texts_per_language / F.approx_count_distinct(F.xxhash64("text"))).alias("share"))
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30)
     sample = durable(rows.join(F.broadcast(share), "lang").where(draw < F.col("share")).select("lang", "text").distinct())
 
@@ -119,7 +122,7 @@ def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "
     idf = np.log((1 + sample.count()) / (1 + seen)).astype(np.float32) + np.float32(1)
 
     def train(group: pd.DataFrame) -> pd.DataFrame:
-        texts = [text for text in sorted(group["text"]) if _LETTER.search(text)]
+        texts = [text for text in sorted(group["text"]) if _has_letter(text)]
         if not texts:
             return pd.DataFrame({"lang": [], "centroid": [], "least": []})
         vectors = _vectors(texts, idf)
@@ -171,5 +174,6 @@ def document_languages(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def documents_in_known_languages(docs: DataFrame) -> DataFrame:
-    """The documents close enough to a language of the corpus, with the columns of ``docs``."""
-    return _with_language(docs).where("not rejected").select(*docs.columns)
+    """The documents close enough to a language of the corpus, with all columns of ``docs`` as they are."""
+    return _with_language(docs.select("doc_id", "text", "lang", F.struct("*").alias("_document"))).where(
+        "not rejected").select("_document.*")

@@ -104,10 +104,15 @@ def document_mix(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def mixed(docs: DataFrame) -> DataFrame:
-    """The documents of the mix with the columns of ``docs``, each as often as the mix takes it."""
-    copies = mix(docs).groupBy("doc_id").agg(F.max("copies").alias("_copies")).where("_copies > 0")
-    return (
-        docs.join(copies, "doc_id")
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))
-        .select(*docs.columns)
-    )
+    """The documents of the mix with all columns of ``docs``, each as often as the mix takes it.
+
+    Rows are told apart by all their columns, so they need no id. Of equal rows one
+    stands for all, as often as the mix takes them together.
+    """
+    row = F.concat_ws(":", F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.xxhash64(*docs.columns).cast("string"))
+    rows = docs.select(row.alias("_row"), F.struct("*").alias("_document"))
+    sized = rows.select("_row", "_document.text", "_document.source")
+    copies = mix(sized, "_row").groupBy("_row").agg(F.sum("copies").alias("_copies"), F.count(F.lit(1)).alias("_equal"))
+    taken = rows.join(copies.where("_copies > 0"), "_row")
+    each = taken.where("_equal = 1").unionByName(taken.where("_equal > 1").dropDuplicates(["_row"]))
+    return each.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int")))).select("_document.*")

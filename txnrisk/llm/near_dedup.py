@@ -99,16 +99,14 @@ def _union_estimate(a: Column, b: Column) -> Column:
     return F.size(F.array_intersect(union, F.array_intersect(a, b))) / F.size(union)
 
 
-def _promising_pairs(lists: DataFrame, classes: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """(a, b, estimate) of documents of different groups that meet in a list and may be similar by size and sketch."""
-    known = classes.select("doc", "n_shingles", "sketch").join(groups, "doc", "left").withColumn(
-        "component", F.coalesce("component", "doc"))
-    entries = lists.join(known, "doc")
-    side = lambda c: entries.select("value", F.col("doc").alias(c), F.col("component").alias(f"of_{c}"),
-                                    F.col("sketch").alias(f"sketch_{c}"), F.col("n_shingles").alias(f"n_{c}"))
+def _promising_pairs(lists: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """(a, b, estimate) of documents that meet in a list and may be similar by size and sketch."""
+    entries = lists.join(classes.select("doc", "n_shingles", "sketch"), "doc")
+    side = lambda c: entries.select("value", F.col("doc").alias(c), F.col("sketch").alias(f"sketch_{c}"),
+                                    F.col("n_shingles").alias(f"n_{c}"))
     estimate = _union_estimate(F.col("sketch_a"), F.col("sketch_b"))
     possible = (
-        (F.col("a") < F.col("b")) & (F.col("of_a") != F.col("of_b"))
+        (F.col("a") < F.col("b"))
         & (F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent)
         & (estimate * SKETCH_SIZE >= SHARED_AT_LEAST)
     )
@@ -145,7 +143,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while True:
         both_ways = edges.unionByName(edges.select(F.col("other").alias("node"), F.col("node").alias("other")))
         larger = hang(both_ways).where("other > node").select(
-            F.col("other").alias("node"), F.least("node", "least").alias("other")).distinct()
+            F.col("other").alias("node"), F.least("node", "least").alias("other"))
         smaller = hang(larger)
         edges = durable(
             smaller.select(F.col("other").alias("node"), F.col("least").alias("other"))
@@ -259,21 +257,21 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     long, short = lists.where(F.col("members") > SHORT_LIST), lists.where(F.col("members") <= SHORT_LIST)
 
     links = [durable(_links_in_long_lists(long.drop("members"), classes, texts, width, percent))]
-    groups = connected_components(links[0])
-    pairs = durable(_promising_pairs(short.drop("members"), classes, groups, percent))
+    pairs = durable(_promising_pairs(short.drop("members"), classes, percent))
     closest = pairs.groupBy("b").agg(F.max_by("a", F.struct("estimate", "a")).alias("a"))
     links.append(durable(_confirmed(closest, texts, width, percent)))
     groups = connected_components(reduce(DataFrame.unionByName, links))
     group_of = lambda c: groups.select(F.col("doc").alias(c), F.col("component").alias(f"of_{c}"))
     apart = pairs.join(closest, ["a", "b"], "left_anti").join(group_of("a"), "a", "left").join(group_of("b"), "b", "left")
-    links.append(_confirmed(apart.where(F.coalesce("of_a", "a") != F.coalesce("of_b", "b")), texts, width, percent))
+    late = _confirmed(apart.where(F.coalesce("of_a", "a") != F.coalesce("of_b", "b")), texts, width, percent)
 
     # A document whose rows fall into several classes links those classes.
     same_id = sketched.join(classes.select("digest", F.col("doc").alias("a")), "digest").select(
         "a", F.col("doc").alias("b")).where("a != b").distinct()
     shared_ids = same_id.groupBy("b").agg(F.min("a").alias("a"), F.max("a").alias("most")).where("a < most")
-    links.append(same_id.join(shared_ids.select("b"), "b", "left_semi").select("a", "b"))
-    components = connected_components(reduce(DataFrame.unionByName, links))
+    late = durable(late.unionByName(same_id.join(shared_ids.select("b"), "b", "left_semi").select("a", "b")))
+    known = groups.select(F.col("component").alias("a"), F.col("doc").alias("b"))
+    components = groups if late.isEmpty() else connected_components(known.unionByName(late))
 
     verdicts = classes.select("digest", "doc").join(components, "doc", "left").select(
         "digest", F.coalesce("component", "doc").alias("component"))

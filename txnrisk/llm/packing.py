@@ -8,6 +8,8 @@ that fill a token budget.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,36 +60,42 @@ def best_boundaries(lengths: np.ndarray, counts: np.ndarray, buckets: int) -> li
 
 
 def pack(docs: DataFrame, length: Column, id_col: str = "doc_id", buckets: int = 8,
-         tokens_per_batch: int = 32_768) -> DataFrame:
-    """One row per row of ``docs``: id, n_tokens, bucket_length, batch, slot and padding.
+         tokens_per_batch: int = 32_768, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per row of ``docs``: id, n_tokens, bucket_length, batch, slot, padding and the columns in ``keep``.
 
     Every batch holds texts of one bucket, at most ``tokens_per_batch`` tokens
     after padding to ``bucket_length``; a text longer than that is a batch of its
-    own. ``batch`` counts from 0 within a bucket and only the last one may be
-    short; ``slot`` is the place in the batch. Texts without tokens need no
+    own. ``batch`` counts from 0 within a bucket, whose texts are dealt out evenly, so
+    that copies of a text go to different batches; ``slot`` is the place in the batch. Texts without tokens need no
     training step: their bucket_length is 0 and they have no batch.
     """
-    lengths = durable(docs.select(F.col(id_col).alias("id"), length.cast("bigint").alias("n_tokens"))
-                      .withColumn("bin", length_bin(F.col("n_tokens"))))
+    lengths = docs.select(F.col(id_col).alias("id"), length.cast("bigint").alias("n_tokens"),
+                          F.struct(*keep).alias("kept") if keep else F.lit(None).alias("kept"))
+    lengths = lengths.withColumn("bin", length_bin(F.col("n_tokens")))
+    if not keep:  # whole texts are counted again rather than stored
+        lengths = durable(lengths)
     histogram = lengths.where("bin > 0").groupBy("bin").agg(F.count(F.lit(1)).alias("n")).orderBy("bin").collect()
     bins = np.array([r.bin for r in histogram], dtype=float)
     counts = np.array([r.n for r in histogram])
     ends = best_boundaries(bins, counts, buckets) if histogram else []
 
-    bucket = F.when(F.col("bin") <= 0, 0)
+    bucket = batches = F.when(F.col("bin") <= 0, 0)
+    held = 0
     for end in ends:
+        texts = int(counts[bins <= end].sum()) - held
+        held += texts
         bucket = bucket.when(F.col("bin") <= end, end)
+        batches = batches.when(F.col("bin") <= end, -(-texts // max(tokens_per_batch // end, 1)))
     placed = lengths.withColumns({
-        "bucket_length": bucket.cast("bigint"), "at": hash_position("id", F.lit("pack")), "one": F.lit(1)})
+        "bucket_length": bucket.cast("bigint"), "batches": batches.cast("bigint"), "at": hash_position("id", F.lit("pack")), "one": F.lit(1)})
     slices = slices_for(int(counts.sum()))
     numbered = running_total(placed, ["bucket_length"], F.floor(F.col("at") * slices), ["at", "id"], "one", "number")
-    rows = F.greatest(F.floor(F.lit(tokens_per_batch) / F.greatest("bucket_length", F.lit(1))), F.lit(1))
     used = F.col("bucket_length") > 0
     return numbered.select(
         F.col("id").alias(id_col), "n_tokens", "bucket_length",
-        F.when(used, F.floor((F.col("number") - 1) / rows)).cast("bigint").alias("batch"),
-        F.when(used, (F.col("number") - 1) % rows).cast("bigint").alias("slot"),
-        (F.col("bucket_length") - F.col("n_tokens")).alias("padding"),
+        F.when(used, (F.col("number") - 1) % F.col("batches")).alias("batch"),
+        F.when(used, F.floor((F.col("number") - 1) / F.col("batches"))).alias("slot"),
+        (F.col("bucket_length") - F.col("n_tokens")).alias("padding"), *[F.col("kept")[c].alias(c) for c in keep],
     )
 
 
@@ -96,6 +104,12 @@ def packed(docs: DataFrame) -> DataFrame:
     return pack(docs, word_count(F.col("text")))
 
 
+def packed_texts(docs: DataFrame) -> DataFrame:
+    """Batches of ``docs`` with all their columns; columns named like one of the packing are replaced."""
+    new = {"doc_id", "n_tokens", "bucket_length", "batch", "slot", "padding"}
+    return pack(docs, word_count(F.col("text")), keep=[c for c in docs.columns if c not in new])
+
+
 def packed_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Training batches of all documents."""
     return packed(read_table(spark, tables, "documents"))

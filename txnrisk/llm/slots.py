@@ -41,6 +41,15 @@ class SlotMap:
         return cls(version, rows[0].shards, {r.virtual_slot: r.shard for r in rows})
 
 
+def latest_map(spark: SparkSession, folder: str) -> SlotMap | None:
+    """The newest version stored in ``folder``, if any."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [f.getPath().getName() for f in files.listStatus(path)] if files.exists(path) else []
+    versions = [int(name.removeprefix("version=")) for name in names if name.startswith("version=")]
+    return SlotMap.load(spark, folder, max(versions)) if versions else None
+
+
 def first_map(slot_bytes: dict[int, int], shards: int, slots: int = SLOTS) -> SlotMap:
     """Slots dealt out from the heaviest, each to the lightest shard so far."""
     loads = [(0, 0, shard) for shard in range(shards)]
@@ -82,7 +91,8 @@ def in_slots(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sl
     return docs.select(
         F.col(id_col), (F.octet_length(text) + F.lit(RECORD_OVERHEAD)).cast("bigint").alias("size"),
         F.crc32(text.cast("binary")).alias("text_crc32"),
-        F.pmod(F.xxhash64(id_col), F.lit(slots)).cast("int").alias("virtual_slot"))
+        # Rows without an id are spread by their text.
+        F.pmod(F.xxhash64(id_col, F.when(F.col(id_col).isNull(), text)), F.lit(slots)).cast("int").alias("virtual_slot"))
 
 
 def sharded(records: DataFrame, slot_map: SlotMap, slot_rows: dict[int, int], id_col: str = "doc_id") -> DataFrame:
@@ -102,13 +112,17 @@ def sharded(records: DataFrame, slot_map: SlotMap, slot_rows: dict[int, int], id
 
 
 def shard_documents(docs: DataFrame, map_folder: str, shards: int = 40) -> DataFrame:
-    """Each row's id, size, text_crc32, virtual_slot, shard, slot and map_version; the map is saved to ``map_folder``.
+    """Each row's id, size, text_crc32, virtual_slot, shard, slot and map_version; shards are near equal in bytes.
 
-    Shards are near equal in bytes. Rows without an id share one virtual slot.
+    The newest slot map in ``map_folder`` is rebalanced for these rows and for
+    ``shards``, if they are more, and saved as its next version; without one, a first
+    map is made.
     """
     records = in_slots(docs)
     held = records.groupBy("virtual_slot").agg(F.sum("size").alias("bytes"), F.count(F.lit(1)).alias("n")).collect()
-    slot_map = first_map({r.virtual_slot: r.bytes for r in held}, shards)
+    slot_bytes = {r.virtual_slot: r.bytes for r in held}
+    current = latest_map(docs.sparkSession, map_folder)
+    slot_map = rebalanced(current, slot_bytes, shards) if current else first_map(slot_bytes, shards)
     slot_map.save(docs.sparkSession, map_folder)
     placed = sharded(records, slot_map, {r.virtual_slot: r.n for r in held})
     return placed.withColumn("map_version", F.lit(slot_map.version))
