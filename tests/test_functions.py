@@ -121,3 +121,10 @@ def test_quality_rules_on_made_up_rows(spark):
         (1, "repeated_row"), (0, "conflicting_id"), (1, "conflicting_id"), (2, "conflicting_id"),
         (3, "bad_time"), (3, "bad_dob"), (3, "missing_amount"), (3, "missing_label"),
     }
+
+
+def test_distance_is_null_without_a_coordinate(spark):
+    rows = spark.createDataFrame([(0.0, 0.0, 0.0, 180.0), (None, 0.0, 1.0, 1.0), (0.0, 0.0, 1.0, None), (0.0, float("nan"), 1.0, 1.0)],
+                                 "a double, b double, c double, d double")
+    found = [r[0] for r in rows.select(C.haversine_km("a", "b", "c", "d")).collect()]
+    assert abs(found[0] - math.pi * 6371) < 1e-6 and found[1:3] == [None, None] and math.isnan(found[3])

@@ -126,3 +126,20 @@ def test_multi_model_scoring_matches_python(spark, sf001):
         for r in P.multi_model_scoring(spark, sf001).collect()
     }
     assert got == expected
+
+
+def test_only_one_complete_json_object_is_a_message(spark):
+    """The values here are made up."""
+    from txnrisk.sources.messages import decode_all, reject_reason
+
+    cases = {
+        '{"trans_num":"x"},1] garbage': "malformed", '{"trans_num":"x"},1] }': "malformed",
+        '{"trans_num":"x"},"end":1} ]': "malformed", '{"trans_num":"x"} garbage': "malformed",
+        "{'trans_num':'q'}": "malformed", '[{"trans_num":"x"}]': "malformed", '"{a"': "malformed",
+        '{"trans_num":3}': "no_key", "{}": "no_key", '{"trans_num":"x","trans_num":"y"}': None,
+        '{"trans_num":"x","amt":NaN,"job":"[a]"} \n': None,
+    }
+    rows = spark.createDataFrame([(0, i, text.encode()) for i, text in enumerate(cases)], "partition int, offset bigint, value binary")
+    assert [r[0] for r in rows.orderBy("offset").select(reject_reason()).collect()] == list(cases.values())
+    read = decode_all(rows).where("trans_num is not null").orderBy("offset").collect()
+    assert [r.trans_num for r in read] == ["3", "y", "x"]

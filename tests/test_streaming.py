@@ -146,6 +146,32 @@ def test_live_scoring_goes_on_after_a_stop(spark, sf0001, scratch_dir):
     assert _rows(stored_notifications(spark, scratch_dir + "/store"), ["transaction_id", "model"]) == flagged
 
 
+def test_a_table_published_later_only_adds_writes(spark, sf0001, scratch_dir):
+    """Compacting what each batch added gives what compacting everything gives, with late messages too."""
+    from pyspark.sql import functions as F
+
+    from txnrisk.sources.store import compacted
+    from txnrisk.streaming.scoring import stored_batch_counts
+
+    seen = []
+    sink = ScoringBatch(J.rule_models(), scratch_dir + "/store", after_batch=lambda session, batch: seen.append(batch))
+    messages = read_table(spark, sf0001, "txn_messages").checkpoint()
+    middle = messages.select(F.percentile_approx("timestamp", 0.5)).first()[0]
+    earlier = None
+    for batch, part in enumerate((messages.where(F.col("timestamp") >= middle), messages.where(F.col("timestamp") < middle), messages)):
+        sink(part, batch)
+        publish_predictions(spark, scratch_dir + "/store", f"{scratch_dir}/tables{batch}")
+        log = read_table(spark, f"{scratch_dir}/tables{batch}", "prediction_log")
+        earlier = compacted(log, earlier).checkpoint()
+    whole = compacted(log)
+    assert log.count() == log.select("write_id").distinct().count() and seen == [0, 1, 2]
+    assert _rows(earlier, whole.columns) == _rows(whole, whole.columns)
+    assert _rows(whole, STORE_COLUMNS) == _rows(M.multi_model_scoring(spark, sf0001), STORE_COLUMNS)
+    counts = {r.batch_id: r for r in stored_batch_counts(spark, scratch_dir + "/store").collect()}
+    assert counts[2].n_messages == messages.count() == counts[0].n_messages + counts[1].n_messages
+    assert counts[2].n_rejects == M.message_rejects(spark, sf0001).count() and counts[2].n_flagged > 0
+
+
 def test_notifications_are_off_by_default(spark, sf0001):
     assert J.live_scoring_service(spark, sf0001).count() == 0
 

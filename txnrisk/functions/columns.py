@@ -68,14 +68,13 @@ def haversine_km(lat1, lon1, lat2, lon2, radius_km: float = EARTH_RADIUS_KM) ->
     """Great-circle distance by the haversine formula.
 
     The haversine term is clamped to 1 so rounding never takes ``asin`` out of
-    its domain for antipodal points.
+    its domain for antipodal points. A null coordinate gives null, NaN gives NaN.
     """
     p1, p2 = F.radians(_c(lat1)), F.radians(_c(lat2))
     dphi = p2 - p1
     dlmb = F.radians(_c(lon2)) - F.radians(_c(lon1))
     a = F.pow(F.sin(dphi / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dlmb / 2), 2)
-    return F.lit(2.0 * radius_km) * F.asin(F.sqrt(F.least(a, F.lit(1.0))))
-
+    return F.lit(2.0 * radius_km) * F.asin(F.sqrt(F.when((a > 1) & ~F.isnan(a), 1.0).otherwise(a)))
 
 
 # Amount bands of the dashboard: right-closed intervals, labels as displayed.

@@ -76,21 +76,21 @@ def derive_features(df: DataFrame, means: DataFrame, group_col: str = "category"
 
     ``means`` has one row per group (``_g``, ``_mean``), as ``group_means`` returns
     it; adaptive execution picks the join by its size. With ``impute``
-    the model inputs ``f_<feature>`` are added as doubles in which null and
-    NaN become 0.0 (the scoring and training convention); the feature
-    columns themselves keep their nulls.
+    the model inputs ``f_<feature>`` are added as doubles, derived from numbers in
+    which null and NaN are 0 already, as live scoring fills them; a feature that is
+    missing even so is 0. The feature columns themselves keep their nulls.
     """
     joined = df.join(means, F.col(group_col).cast("string") == F.col("_g").cast("string"), "left")
     ratio = ratio_to_mean(F.col("amt").cast("double"), F.col("_mean"))
-    out = with_time_and_place(joined).withColumn("amt_vs_category_avg", ratio).drop("_g", "_mean")
+    out = with_time_and_place(joined).withColumn("amt_vs_category_avg", ratio)
     if impute:
-        out = out.withColumns(
-            {
-                f: F.coalesce(F.nanvl(F.col(c).cast("double"), F.lit(0.0)), F.lit(0.0))
-                for f, c in zip(MODEL_INPUTS, FEATURE_COLUMNS)
-            }
-        )
-    return out
+        filled = lambda c: F.coalesce(F.nanvl(F.col(c).cast("double"), F.lit(0.0)), F.lit(0.0))
+        inputs = {f: filled(c) for f, c in zip(MODEL_INPUTS, FEATURE_COLUMNS)}
+        of = dict(zip(FEATURE_COLUMNS, MODEL_INPUTS))
+        inputs[of["distance"]] = haversine_km(*map(filled, ("lat", "long", "merch_lat", "merch_long")))
+        inputs[of["amt_vs_category_avg"]] = ratio_to_mean(filled("amt"), F.col("_mean"))
+        out = out.withColumns(inputs)
+    return out.drop("_g", "_mean")
 
 
 class _FeatureParams(Params):

@@ -4,7 +4,9 @@ Each model is a ``Pipeline`` of the feature stage (fitted group means), a
 ``VectorAssembler`` and a classifier, trained on the hash-split training
 part with class weights N / (2·n_c). Fitted pipelines are saved under their
 short names (``GBT``, ``RF``, ``LR``) in one model folder shared by training
-and scoring, and loaded once per run.
+and scoring, and loaded once per run. Every save is a new version; a small pointer
+file names the current one and is replaced in one step, so a reader never meets half
+a model.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.operators.features import (
@@ -28,6 +30,7 @@ from txnrisk.operators.features import (
     with_class_weight,
     with_split,
 )
+from txnrisk.sources.workspace import read_text, replace_text, run_stamp
 
 # Short model names, their display names in metrics, and their settings.
 MODEL_NAMES = {"RF": "RandomForest", "LR": "LogisticRegression", "GBT": "GBTClassifier"}
@@ -91,14 +94,26 @@ def model_path(model_dir: str, name: str) -> str:
 
 
 def save(model: PipelineModel, model_dir: str, name: str) -> str:
+    """Save a new version of the model and make it the current one."""
+    path, version = model_path(model_dir, name), run_stamp()
+    model.write().save(f"{path}/{version}")
+    replace_text(SparkSession.active(), f"{path}/current", version)
+    return f"{path}/{version}"
+
+
+def current_version(model_dir: str, name: str) -> str | None:
+    """The folder of the model's current version, if it was ever saved."""
     path = model_path(model_dir, name)
-    model.write().overwrite().save(path)
-    return path
+    version = read_text(SparkSession.active(), f"{path}/current")
+    return version and f"{path}/{version}"
 
 
 def load(model_dir: str, name: str) -> PipelineModel:
     check_model_names([name])
-    return PipelineModel.load(model_path(model_dir, name))
+    version = current_version(model_dir, name)
+    if version is None:
+        raise FileNotFoundError(f"no model {name} in {model_dir}")
+    return PipelineModel.load(version)
 
 
 def load_models(model_dir: str, names: Iterable[str]) -> dict[str, PipelineModel]:

@@ -32,12 +32,6 @@ def model_dir(spark: SparkSession, root: str) -> str:
     return shared_path(spark, "models", fingerprint(root, TRAIN_TABLE, *file_state(spark, table_path(root, TRAIN_TABLE))))
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
-
-
 def feature_table(spark: SparkSession, root: str) -> DataFrame:
     """The fourteen features and the label per training-history row (nulls kept).
 
@@ -161,7 +155,7 @@ def ensure_models(spark: SparkSession, root: str, names=("GBT",)) -> dict:
     """Load saved models, training (and saving) any that are missing."""
     folder = model_dir(spark, root)
     names = M.check_model_names(names)
-    missing = [n for n in names if not _exists(spark, M.model_path(folder, n))]
+    missing = [n for n in names if not M.current_version(folder, n)]
     if missing:
         _train(spark, root, missing)
     return M.load_models(folder, names)
@@ -170,7 +164,7 @@ def ensure_models(spark: SparkSession, root: str, names=("GBT",)) -> dict:
 def live_models(spark: SparkSession, root: str, names=("GBT",)) -> dict:
     """The models that live scoring uses: promoted ones, else those of the training job."""
     promoted = model_dir(spark, root) + "/live"
-    chosen = [n for n in M.check_model_names(names) if _exists(spark, M.model_path(promoted, n))]
+    chosen = [n for n in M.check_model_names(names) if M.current_version(promoted, n)]
     return M.load_models(promoted, chosen) | ensure_models(spark, root, [n for n in names if n not in chosen])
 
 
@@ -192,10 +186,9 @@ def retrain_and_promote(spark: SparkSession, root: str, cutoff: str = "2026-11-0
     aucs = {c: row.auc for c, row in found.items()}
     better = aucs["challenger"] is not None and aucs["challenger"] > aucs["current"]
     winner = "challenger" if better else "current"
-    live = model_dir(spark, root) + "/live"
-    # The trained model is live until another is promoted, so a first win of it changes no file.
-    if better or _exists(spark, M.model_path(live, name)):
-        M.save(candidates[winner], live, name)
+    # The trained model, or one promoted earlier, stays as it is unless it is beaten.
+    if better:
+        M.save(candidates[winner], model_dir(spark, root) + "/live", name)
     return spark.createDataFrame(
         [(c, row.n_pos + row.n_neg, row.n_pos, row.auc, c == winner) for c, row in found.items()],
         "candidate string, n_rows bigint, n_fraud bigint, auc double, live boolean")

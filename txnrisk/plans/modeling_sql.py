@@ -30,9 +30,9 @@ p AS (SELECT t.*, try_strptime(trans_date_trans_time, '%Y-%m-%d %H:%M:%S') AS ts
 SELECT row_index, trans_num, amt, lat, long, city_pop, unix_time, merch_lat, merch_long,
        epoch(ts)::BIGINT AS trans_date, hour(ts)::INTEGER AS hour, dayofweek(ts)::INTEGER + 1 AS day_of_week,
        month(ts)::INTEGER AS month, (year(ts) - year(d))::INTEGER AS age,
-       2 * 6371.0 * asin(sqrt(least(1.0,
+       CASE WHEN lat + long + merch_lat + merch_long IS NOT NULL THEN 2 * 6371.0 * asin(sqrt(least(1.0,
            pow(sin((radians(merch_lat) - radians(lat)) / 2), 2)
-           + cos(radians(lat)) * cos(radians(merch_lat)) * pow(sin((radians(merch_long) - radians(long)) / 2), 2))))
+           + cos(radians(lat)) * cos(radians(merch_lat)) * pow(sin((radians(merch_long) - radians(long)) / 2), 2)))) END
          AS distance,
        CASE WHEN amt IS NULL THEN NULL WHEN mean IS NULL OR mean = 0 THEN 1.0 ELSE amt / mean END
          AS amt_vs_category_avg,

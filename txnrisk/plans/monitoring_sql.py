@@ -37,9 +37,9 @@ SELECT unnest(['amt', 'lat', 'long', 'city_pop', 'merch_lat', 'merch_long', 'hou
          AS feature,
        unnest([amt, lat, long, city_pop, merch_lat, merch_long, hour(ts), dayofweek(ts) + 1,
                year(ts) - year(try_strptime(dob, '%Y-%m-%d')),
-               2 * 6371.0 * asin(sqrt(least(1.0,
+               CASE WHEN lat + long + merch_lat + merch_long IS NOT NULL THEN 2 * 6371.0 * asin(sqrt(least(1.0,
                  pow(sin((radians(merch_lat) - radians(lat)) / 2), 2)
-                 + cos(radians(lat)) * cos(radians(merch_lat)) * pow(sin((radians(merch_long) - radians(long)) / 2), 2))))
+                 + cos(radians(lat)) * cos(radians(merch_lat)) * pow(sin((radians(merch_long) - radians(long)) / 2), 2)))) END
               ]::DOUBLE[]) AS v
 FROM (SELECT *, try_strptime(trans_date_trans_time, '%Y-%m-%d %H:%M:%S') AS ts FROM {source})"""
 

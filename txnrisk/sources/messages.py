@@ -2,9 +2,9 @@
 
 Messages arrive Kafka-shaped (``key, value, topic, partition, offset,
 timestamp, timestampType``); ``value`` holds one UTF-8 JSON object with the 22
-history fields. Decoding is two JVM-side JSON parses per message: one that
-only validates (is it a JSON object, is ``trans_num`` a non-blank string) and
-one that decodes the typed fields. Both work unchanged on a streaming frame.
+history fields. Decoding is two JVM-side JSON parses per message: one that tells
+whether the text is one JSON object, and one that decodes the typed fields. Both
+work unchanged on a streaming frame.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.functions.schema import HISTORY_COLUMNS, MESSAGE_SCHEMA, NUMERIC_MESSAGE_COLUMNS
 
-_JSON_OPTIONS = {"allowNonNumericNumbers": "true", "mode": "PERMISSIVE"}
+_JSON_OPTIONS = {"allowNonNumericNumbers": "true", "allowSingleQuotes": "false", "mode": "PERMISSIVE"}
 
 # Reject reasons for messages that cannot become a keyed transaction.
 REASON_EMPTY = "empty"
@@ -27,36 +27,32 @@ def message_text(value: str | Column = "value") -> Column:
     return c.cast("string")
 
 
-def _json_object(value: str | Column) -> tuple[Column, Column]:
-    """The message as a variant, and whether it is one JSON object."""
-    # Inside an array with one more element, a text is one JSON value only if it makes one element.
-    parsed = F.from_json(F.concat(F.lit("["), message_text(value), F.lit(",1]")), "array<variant>",
-                         {**_JSON_OPTIONS, "allowSingleQuotes": "false"})
-    message = F.get(parsed, F.lit(0))
-    return message, (F.size(parsed) == 2) & F.startswith(F.schema_of_variant(message), F.lit("OBJECT"))
+def is_json_object(value: str | Column = "value") -> Column:
+    """Whether the message is one complete JSON object; null for a null message."""
+    text = message_text(value)
+    # A parser ignores what follows a value. With another element behind it, a text is one value only if it makes
+    # one element, unless it closes the array itself; such a text can't also be followed by another field.
+    elements = F.from_json(F.concat(F.lit("["), text, F.lit(",1]")), "array<string>", _JSON_OPTIONS)
+    fields = F.from_json(F.concat(F.lit('{"of":'), text, F.lit(',"end":1}')), "of string, end string", _JSON_OPTIONS)
+    alone = F.when(F.contains(text, F.lit("]")), F.coalesce(fields["end"] == "1", F.lit(False))).otherwise(True)
+    return F.startswith(F.ltrim(text, F.lit(" \t\r\n")), F.lit("{")) & (F.coalesce(F.size(elements), F.lit(0)) == 2) & alone
 
 
 def message_key(value: str | Column = "value") -> Column:
     """The text ``trans_num`` of a message that is a JSON object, else null."""
-    message, is_object = _json_object(value)
-    key = F.try_variant_get(message, "$.trans_num", "variant")
-    return F.when(is_object & (F.schema_of_variant(key) == "STRING"),
-                  F.try_variant_get(message, "$.trans_num", "string"))
+    key = F.from_json(message_text(value), "trans_num variant", _JSON_OPTIONS)["trans_num"]
+    return F.when(is_json_object(value) & (F.schema_of_variant(key) == "STRING"), F.try_variant_get(key, "$", "string"))
 
 
 def reject_reason(value: str | Column = "value") -> Column:
     """Null for a valid message, else ``empty``, ``malformed`` or ``no_key``."""
     raw = F.col(value) if isinstance(value, str) else value
-    message, is_object = _json_object(raw)
-    key = F.try_variant_get(message, "$.trans_num", "variant")
+    key = F.from_json(message_text(raw), "trans_num variant", _JSON_OPTIONS)["trans_num"]
+    blank = F.regexp_like(F.try_variant_get(key, "$", "string"), F.lit(r"^\s*$"))
     return (
         F.when(raw.isNull() | (F.length(raw) == 0), F.lit(REASON_EMPTY))
-        .when(~F.coalesce(is_object, F.lit(False)), F.lit(REASON_MALFORMED))
-        .when(
-            key.isNull() | (F.schema_of_variant(key) != "STRING")
-            | F.regexp_like(F.try_variant_get(message, "$.trans_num", "string"), F.lit(r"^\s*$")),
-            F.lit(REASON_NO_KEY),
-        )
+        .when(~is_json_object(raw), F.lit(REASON_MALFORMED))
+        .when(key.isNull() | (F.schema_of_variant(key) != "STRING") | blank, F.lit(REASON_NO_KEY))
     )
 
 
@@ -70,7 +66,7 @@ def decode_all(messages: DataFrame) -> DataFrame:
 
     Unreadable values give 22 nulls; nothing is dropped or deduplicated.
     """
-    d = decode_fields("value")
+    d = F.when(is_json_object("value"), decode_fields("value"))
     return messages.select(
         "partition", "offset", *[d[c].alias(c) for c in HISTORY_COLUMNS]
     )

@@ -44,6 +44,34 @@ def file_state(spark: SparkSession, path: str) -> tuple[int, int]:
     return sum(f.getLen() for f in files), max((f.getModificationTime() for f in files), default=0)
 
 
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The text of a small file, or null if there is none."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    files = target.getFileSystem(conf)
+    if not files.exists(target):
+        return None
+    source = files.open(target)
+    try:
+        return source.readUTF()
+    finally:
+        source.close()
+
+
+def replace_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file in one step: readers find the old text or the new one."""
+    gateway, conf = spark.sparkContext._gateway, spark.sparkContext._jsc.hadoopConfiguration()
+    fs = gateway.jvm.org.apache.hadoop.fs
+    target, draft = fs.Path(path), fs.Path(f"{path}.{run_stamp()}")
+    out = draft.getFileSystem(conf).create(draft)
+    out.writeUTF(text)
+    out.close()
+    options = gateway.new_array(getattr(fs, "Options$Rename"), 1)
+    options[0] = getattr(fs, "Options$Rename").OVERWRITE
+    qualified = target.getFileSystem(conf).makeQualified(target)
+    fs.FileContext.getFileContext(qualified.toUri(), conf).rename(draft, target, options)
+
+
 def fingerprint(*values: object) -> str:
     """A short stable name for a set of inputs, e.g. a source path and settings."""
     return hashlib.sha1("|".join(map(str, values)).encode("utf-8")).hexdigest()[:16]
