@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import functions as F
 
 from txnrisk.plans import modeling as P
@@ -58,3 +60,20 @@ def test_held_out_rows_are_scored_once(spark, sf0001):
         spark.read.parquet(f"{sf0001}/txn_train.parquet").where("is_fraud is not null").select("row_index"), "row_index")
     assert held_out.count() == expected.count()
     assert held_out.where("(prediction = 1) != (probability[1] > 0.5)").count() == 0
+
+
+def test_reasons_add_up_to_the_score(spark, sf001):
+    from txnrisk.operators.features import FEATURE_COLUMNS
+    from txnrisk.plans import modeling
+
+    flagged = {r.row_index: r.probability[1] for r in modeling.batch_score_history(spark, sf001).where("prediction = 1").collect()}
+    reasons = {}
+    for row in modeling.fraud_reasons(spark, sf001).collect():
+        reasons.setdefault(row.row_index, []).append(row)
+    assert flagged and reasons.keys() == flagged.keys()
+    for key, rows in reasons.items():
+        rows.sort(key=lambda r: r["rank"])
+        assert {r.feature for r in rows} == set(FEATURE_COLUMNS) and [r["rank"] for r in rows] == list(range(1, 15))
+        assert [(-r.contribution, r.feature) for r in rows] == sorted((-r.contribution, r.feature) for r in rows)
+        assert abs(rows[0].base + sum(r.contribution for r in rows) - rows[0].raw_score) < 1e-9
+        assert abs(1 / (1 + math.exp(-2 * rows[0].raw_score)) - flagged[key]) < 1e-9 and rows[0].probability == flagged[key]

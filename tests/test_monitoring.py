@@ -16,6 +16,7 @@ CASES = [
     (P.model_drift, S.MODEL_DRIFT_SQL),
     (P.input_drift, S.INPUT_DRIFT_SQL),
     (P.alert_threshold_tuning, S.ALERT_THRESHOLD_TUNING_SQL),
+    (P.model_auc_gap, S.MODEL_AUC_GAP_SQL),
     (J.stream_alert_latency, S.STREAM_ALERT_LATENCY_SQL),
 ]
 
@@ -52,3 +53,30 @@ def test_equal_scores_are_flagged_together(spark):
     holdout = spark.createDataFrame(rows, "model string, is_fraud int, prediction double, probability array<double>")
     found = O.best_thresholds(holdout).collect()
     assert [tuple(r) for r in found] == [("A", 0.5, 2 / 3, 1.0, 0.8, 0.5)]
+
+
+def test_alerts_are_held_against_the_topics_labels(spark, sf001):
+    from tests.test_messages import _classify, _raw_messages
+
+    latest = {}
+    for partition, offset, timestamp, value in _raw_messages(sf001):
+        reason, message = _classify(value)
+        if reason is None:
+            at = (timestamp, partition, offset)
+            known = latest.get(message["trans_num"])
+            if known is None or at > known[0]:
+                latest[message["trans_num"]] = at, message.get("is_fraud")
+    alerts = {tuple(r) for r in spark.read.parquet(f"{sf001}/alert_log.parquet").select("transaction_id", "model").collect()}
+    expected = {}
+    for key, (at, fraud) in latest.items():
+        if fraud in (0, 1):
+            for model in {m for _, m in alerts}:
+                row = expected.setdefault((at[0].date(), model), [0, 0, 0, 0])
+                raised = (key, model) in alerts
+                for i, more in enumerate((1, fraud, raised, raised and fraud)):
+                    row[i] += more
+    found = {(r.day, r.model): r for r in P.live_alert_accuracy(spark, sf001).collect()}
+    assert {k: list(r)[2:6] for k, r in found.items()} == expected
+    for r in found.values():
+        assert r.precision == (r.n_caught / r.n_alerts if r.n_alerts else None)
+        assert r.recall == (r.n_caught / r.n_fraud if r.n_fraud else None)

@@ -12,7 +12,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.operators.ranks import rank_auc
+from txnrisk.operators.ranks import rank_auc, running_counts
 
 
 def confusion_counts(scored: DataFrame, label: str = "is_fraud", prediction: str = "prediction",
@@ -85,3 +85,35 @@ def binned_auc(scored: DataFrame, score: str, label: str = "is_fraud", num_bins:
         )
         auc = float(evaluator.evaluate(data))
     return spark.createDataFrame([(auc, n_pos, n_neg)], "auc_est double, n_pos bigint, n_neg bigint")
+
+
+def auc_gaps(scored: DataFrame, score: str, label: str = "is_fraud", by: str = "model", z: float = 1.96) -> DataFrame:
+    """Per pair of models, the difference of their exact ROC areas and whether chance explains it.
+
+    A row's share is the part of the other class that it is ranked correctly against,
+    ties counting half. The area is the mean share, and its variance follows from how
+    the shares of each class spread. Rows without a score are left out, and so are
+    models with fewer than two rows of a class. ``better`` is null if the interval
+    around the difference holds 0.
+    """
+    fraud = F.col(label) == 1
+    counts = scored.where(F.col(score).isNotNull() & ~F.isnan(score)).groupBy(by, F.col(score).alias("_s")).agg(
+        F.count_if(fraud).alias("pos"), F.count_if(~F.coalesce(fraud, F.lit(False))).alias("neg"))
+    below = running_counts(counts, [by], "_s", ["pos", "neg"])
+    sizes = below.groupBy(by).agg(F.sum("pos").alias("n_pos"), F.sum("neg").alias("n_neg")).where("n_pos > 1 and n_neg > 1")
+    win = (F.col("cum_neg") - F.col("neg") / 2) / F.col("n_neg")
+    loss = (F.col("n_pos") - F.col("cum_pos") + F.col("pos") / 2) / F.col("n_pos")
+    shares = below.join(sizes, by).withColumns({"win": win, "loss": loss})
+    means = shares.groupBy(by).agg((F.sum(F.col("win") * F.col("pos")) / F.first("n_pos")).alias("auc"))
+    # A loss share of another row is ranked wrongly, so its mean is the same area.
+    spread = lambda share, n, total: (
+        F.sum(F.pow(F.col(share) - F.col("auc"), 2) * F.col(n)) / (F.first(total) - 1) / F.first(total))
+    areas = shares.join(means, by).groupBy(by).agg(
+        F.first("auc").alias("auc"), (spread("win", "pos", "n_pos") + spread("loss", "neg", "n_neg")).alias("v"))
+    side = lambda s: areas.select(F.col(by).alias(f"{by}_{s}"), F.col("auc").alias(f"auc_{s}"), F.col("v").alias(f"v_{s}"))
+    margin = z * F.sqrt(F.col("v_a") + F.col("v_b"))
+    return side("a").join(side("b"), F.col(f"{by}_a") < F.col(f"{by}_b")).withColumn(  # one row per model
+        "difference", F.col("auc_a") - F.col("auc_b")).select(
+        f"{by}_a", f"{by}_b", "auc_a", "auc_b", "difference", (F.col("difference") - margin).alias("low"),
+        (F.col("difference") + margin).alias("high"),
+        F.when(F.col("difference") > margin, F.col(f"{by}_a")).when(-F.col("difference") > margin, F.col(f"{by}_b")).alias("better"))

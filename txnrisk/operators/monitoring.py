@@ -163,3 +163,22 @@ def live_figures(current: DataFrame) -> DataFrame:
         F.count("counted").alias("total_count"), F.count_if(F.col("prediction") == 1).alias("fraud_count"),
         F.coalesce(F.avg("amt"), F.lit(0.0)).alias("avg_amount"),
     )).select("view", "item", "total_count", "fraud_count", "fraud_rate", "avg_amount")
+
+
+def alert_accuracy(transactions: DataFrame, alerts: DataFrame) -> DataFrame:
+    """Per day and model, how many alerts were right and how much fraud was caught.
+
+    ``transactions`` has one row per transaction_id with its day and is_fraud (0 or 1);
+    ``alerts`` may repeat a (transaction_id, model). Every model that ever raised an
+    alert has a row for every day. A share of nothing is null.
+    """
+    raised = alerts.select("transaction_id", "model").distinct()
+    days = transactions.groupBy("day").agg(F.count(F.lit(1)).alias("n_transactions"), F.sum("is_fraud").alias("n_fraud"))
+    caught = transactions.join(raised, "transaction_id").groupBy("day", "model").agg(
+        F.count(F.lit(1)).alias("n_alerts"), F.sum("is_fraud").alias("n_caught"))
+    models = raised.agg(F.collect_set("model").alias("models"))  # a handful
+    every = days.withColumn("model", F.explode(models.scalar()))
+    share = lambda of: F.try_divide("n_caught", of)
+    return every.join(caught, ["day", "model"], "left").fillna(0, ["n_alerts", "n_caught"]).select(
+        "day", "model", "n_transactions", F.col("n_fraud").cast("bigint").alias("n_fraud"), "n_alerts", "n_caught",
+        share("n_alerts").alias("precision"), share("n_fraud").alias("recall"))

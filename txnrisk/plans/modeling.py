@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from txnrisk.operators import evaluate as EV
 from txnrisk.operators import features as FE
 from txnrisk.operators import models as M
+from txnrisk.operators.reasons import fraud_reasons as explain_fraud
 from txnrisk.operators.scoring import rule_scores
 from txnrisk.sources.export import write_holdout
 from txnrisk.sources.tables import TEST_TABLE, TRAIN_TABLE, read_table, table_path
@@ -201,6 +202,11 @@ def batch_score_history(spark: SparkSession, root: str, model: str = "GBT") -> D
     return M.scored_columns(scored, keep=("row_index", "trans_num"))
 
 
+def fraud_reasons(spark: SparkSession, root: str) -> DataFrame:
+    """For each flagged ``txn_test`` row, what every model input adds to the boosted trees' fraud score."""
+    return explain_fraud(ensure_models(spark, root, ("GBT",))["GBT"], read_table(spark, root, TEST_TABLE))
+
+
 def model_save_reload(spark: SparkSession, root: str, names=("GBT",)) -> DataFrame:
     """Fit and save each model (replacing an earlier copy), load it by name and score
     ``txn_test`` with the fitted and the loaded copy, side by side."""

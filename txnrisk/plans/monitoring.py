@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txnrisk.functions.columns import utc_date
 from txnrisk.operators import monitoring as O
+from txnrisk.operators.evaluate import auc_gaps
 from txnrisk.plans.reporting import current_store, prediction_log
+from txnrisk.sources.messages import decode_valid
 from txnrisk.sources.store import latest_by_key
-from txnrisk.sources.tables import HOLDOUT_TABLE, TRAIN_TABLE, read_table
+from txnrisk.sources.tables import ALERT_LOG_TABLE, HOLDOUT_TABLE, MESSAGES_TABLE, TRAIN_TABLE, read_table
 
 
 def _transactions(spark: SparkSession, root: str) -> DataFrame:
@@ -34,3 +37,19 @@ def input_drift(spark: SparkSession, root: str) -> DataFrame:
 def alert_threshold_tuning(spark: SparkSession, root: str) -> DataFrame:
     """Per model, the fraud probability above which alerts give the best F1 on held-out rows."""
     return O.best_thresholds(read_table(spark, root, HOLDOUT_TABLE))
+
+
+def model_auc_gap(spark: SparkSession, root: str) -> DataFrame:
+    """Per pair of models, whether one really ranks fraud better on held-out rows."""
+    holdout = read_table(spark, root, HOLDOUT_TABLE)
+    return auc_gaps(holdout.withColumn("score", F.get("probability", F.lit(1))), "score")
+
+
+def live_alert_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """Per day and model, how many live alerts were right and how much fraud they missed, by the topic's labels."""
+    messages = decode_valid(read_table(spark, root, MESSAGES_TABLE), keep=("timestamp",))
+    position = F.struct("timestamp", "partition", "offset")
+    latest = messages.groupBy(F.col("trans_num").alias("transaction_id")).agg(
+        F.max_by(F.struct(utc_date("timestamp").alias("day"), "is_fraud"), position).alias("last"))
+    labelled = latest.select("transaction_id", "last.*").where("is_fraud in (0, 1)")
+    return O.alert_accuracy(labelled, read_table(spark, root, ALERT_LOG_TABLE))

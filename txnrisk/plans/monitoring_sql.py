@@ -82,3 +82,19 @@ SELECT batch_id, count(*) AS n_alerts, count(*) FILTER (WHERE ingest_time IS NUL
        avg(micros) / 1e6 AS avg_delay_s, max(micros) / 1e6 AS max_delay_s
 FROM j GROUP BY 1
 """
+
+MODEL_AUC_GAP_SQL = """
+WITH s AS (SELECT holdout_id, model, is_fraud = 1 AS fraud, probability[2] AS score FROM holdout_predictions
+           WHERE probability[2] IS NOT NULL AND NOT isnan(probability[2])),
+shares AS (SELECT a.model, a.fraud, a.holdout_id,
+                  avg(CASE WHEN a.score = b.score THEN 0.5 WHEN (a.score > b.score) = a.fraud THEN 1.0 ELSE 0.0 END) AS share
+           FROM s a JOIN s b ON a.model = b.model AND a.fraud <> b.fraud GROUP BY ALL),
+m AS (SELECT model, avg(share) FILTER (WHERE fraud) AS auc,
+             var_samp(share) FILTER (WHERE fraud) / count(*) FILTER (WHERE fraud)
+             + var_samp(share) FILTER (WHERE NOT fraud) / count(*) FILTER (WHERE NOT fraud) AS v
+      FROM shares GROUP BY 1 HAVING count(*) FILTER (WHERE fraud) > 1 AND count(*) FILTER (WHERE NOT fraud) > 1)
+SELECT a.model AS model_a, b.model AS model_b, a.auc AS auc_a, b.auc AS auc_b, a.auc - b.auc AS difference,
+       a.auc - b.auc - 1.96 * sqrt(a.v + b.v) AS low, a.auc - b.auc + 1.96 * sqrt(a.v + b.v) AS high,
+       CASE WHEN abs(a.auc - b.auc) > 1.96 * sqrt(a.v + b.v) THEN CASE WHEN a.auc > b.auc THEN a.model ELSE b.model END END AS better
+FROM m a JOIN m b ON a.model < b.model
+"""
