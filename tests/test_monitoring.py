@@ -17,6 +17,7 @@ CASES = [
     (P.input_drift, S.INPUT_DRIFT_SQL),
     (P.alert_threshold_tuning, S.ALERT_THRESHOLD_TUNING_SQL),
     (P.model_auc_gap, S.MODEL_AUC_GAP_SQL),
+    (P.card_history_features, S.CARD_HISTORY_FEATURES_SQL),
     (J.stream_alert_latency, S.STREAM_ALERT_LATENCY_SQL),
 ]
 

@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.functions.columns import utc_date
+from txnrisk.operators import cards as C
 from txnrisk.operators import monitoring as O
 from txnrisk.operators.evaluate import auc_gaps
 from txnrisk.plans.reporting import current_store, prediction_log
 from txnrisk.sources.messages import decode_valid
 from txnrisk.sources.store import latest_by_key
-from txnrisk.sources.tables import ALERT_LOG_TABLE, HOLDOUT_TABLE, MESSAGES_TABLE, TRAIN_TABLE, read_table
+from txnrisk.sources.tables import ALERT_LOG_TABLE, HOLDOUT_TABLE, MESSAGES_TABLE, TRAIN_TABLE, history_with_order, \
+    read_table
 
 
 def _transactions(spark: SparkSession, root: str) -> DataFrame:
@@ -53,3 +55,13 @@ def live_alert_accuracy(spark: SparkSession, root: str) -> DataFrame:
         F.max_by(F.struct(utc_date("timestamp").alias("day"), "is_fraud"), position).alias("last"))
     labelled = latest.select("transaction_id", "last.*").where("is_fraud in (0, 1)")
     return O.alert_accuracy(labelled, read_table(spark, root, ALERT_LOG_TABLE))
+
+
+def card_history_features(spark: SparkSession, root: str) -> DataFrame:
+    """Per training purchase, how it differs from the card's earlier ones: pause, amount and distance."""
+    return C.card_history_features(read_table(spark, root, TRAIN_TABLE))
+
+
+def compromised_merchants(spark: SparkSession, root: str, days: int = 30) -> DataFrame:
+    """Merchants whose customers unusually often saw their card's first fraud within ``days``."""
+    return C.compromised_merchants(history_with_order(spark, root), days)

@@ -98,3 +98,19 @@ SELECT a.model AS model_a, b.model AS model_b, a.auc AS auc_a, b.auc AS auc_b, a
        CASE WHEN abs(a.auc - b.auc) > 1.96 * sqrt(a.v + b.v) THEN CASE WHEN a.auc > b.auc THEN a.model ELSE b.model END END AS better
 FROM m a JOIN m b ON a.model < b.model
 """
+
+CARD_HISTORY_FEATURES_SQL = """
+WITH once AS (SELECT *, CASE WHEN NOT isnan(amt) THEN amt END AS amount
+              FROM txn_train QUALIFY row_number() OVER (PARTITION BY trans_num ORDER BY row_index) = 1),
+p AS (SELECT *, count(*) OVER past AS n_before, avg(amount) OVER past AS usual,
+             max({'t': unix_time, 'i': row_index, 'lat': merch_lat, 'long': merch_long}) OVER past AS l
+      FROM once
+      WINDOW past AS (PARTITION BY cc_num ORDER BY unix_time RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)),
+d AS (SELECT *, 2 * 6371.0 * asin(sqrt(CASE WHEN h > 1 THEN 1 ELSE h END)) AS km
+      FROM (SELECT *, pow(sin(radians(merch_lat - l.lat) / 2), 2)
+                      + cos(radians(l.lat)) * cos(radians(merch_lat)) * pow(sin(radians(merch_long - l.long) / 2), 2) AS h
+            FROM p))
+SELECT row_index, n_before, (unix_time - l.t) / 3600.0::DOUBLE AS hours_since_last,
+       amount / nullif(usual, 0) AS amt_vs_card_avg, CASE WHEN NOT isnan(km) THEN km END AS km_from_last
+FROM d
+"""
