@@ -85,8 +85,11 @@ def weighted_training_part(train: DataFrame) -> tuple[DataFrame, dict[int, float
     return with_class_weight(train, weights), weights
 
 
-def fit(name: str, weighted_train: DataFrame) -> PipelineModel:
-    return pipeline(name).fit(weighted_train)
+def fit(name: str, weighted_train: DataFrame, **settings) -> PipelineModel:
+    """Fit the named model; ``settings`` replace those of its classifier, such as ``maxDepth``."""
+    stages = pipeline(name)
+    learner = stages.getStages()[-1]
+    return stages.fit(weighted_train, {learner.getParam(key): value for key, value in settings.items()})
 
 
 def model_path(model_dir: str, name: str) -> str:

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from txnrisk.functions.columns import parse_txn_time
 from txnrisk.functions.schema import HISTORY_COLUMNS
 from txnrisk.operators import explore as E
+from txnrisk.operators.daily_profile import SUMMARY_SCHEMA, daily_summaries, profile_to_date
 from txnrisk.operators import profile as PR
+from txnrisk.sources.store import read_log, write_batch
 from txnrisk.sources.tables import (
     TEST_TABLE,
     TRAIN_TABLE,
@@ -70,6 +72,22 @@ def profile_distinct_approx(spark: SparkSession, root: str) -> DataFrame:
     return PR.profile_distinct_approx(parsed_history(spark, root))
 
 
+def daily_data_profile(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
+    """Per day and column: rows, missing values and different values so far, to spot a broken feed.
+
+    With ``base``, the folder of an earlier run, only rows behind the last ones read are
+    read and summarised. They may belong to any day, as late rows do: summaries of a day add up.
+    """
+    base = base or shared_path(spark, "daily_profile", run_stamp())
+    stored = read_log(spark, base, schema=SUMMARY_SCHEMA)
+    progress = stored.groupBy("source").agg(F.max("last_row").alias("row"), F.max("batch_id").alias("batch")).collect()
+    last = {r.source: r.row for r in progress}  # one row per table
+    new = [read_table(spark, root, table).where(F.col("row_index") > last[table] if table in last else F.lit(True))
+           .withColumn("source", F.lit(table)) for table in (TRAIN_TABLE, TEST_TABLE)]
+    write_batch(daily_summaries(new[0].unionByName(new[1])), base, max((r.batch + 1 for r in progress), default=0))
+    return profile_to_date(read_log(spark, base, schema=SUMMARY_SCHEMA))
+
+
 def sample_rows(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
     """The first ``n`` history rows in file order (training file first)."""
     ordered = parse_history_dates(history_with_order(spark, root))
