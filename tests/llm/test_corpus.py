@@ -339,3 +339,25 @@ def test_search_asks_for_every_word_of_a_long_text(spark, sf0001, monkeypatch):
                         for i, d in terms.items())
         assert [s for _, s in found[query]] == pytest.approx([-s for s, _ in scores[:10]])
         assert [i for i, _ in found[query]] == [i for _, i in scores[:10]]
+
+
+def test_search_skips_blocks_without_losing_matches(spark, no_docs, monkeypatch):
+    monkeypatch.setattr(search, "BLOCK", 4)
+    rng = random.Random(5)
+    words = [[f"w{language}x{n}" for n in range(60)] for language in range(4)]
+    texts = [" ".join(rng.choices(words[i % 4], range(60, 0, -1), k=rng.randint(1, 80))) for i in range(400)] + ["", None]
+    index = search.ShardIndex(search.build_index(np.arange(len(texts)), texts), 40.0)
+    queries = [(np.unique(search.terms_of(value)), np.ones(len(np.unique(search.terms_of(value))))) for value in texts[::9]]
+    terms = [Counter(search.terms_of(value).tolist()) for value in texts]
+    visited = index._scores([index._known(*query) for query in queries], 10, np.zeros(len(queries)))
+    assert (visited > 0).mean() < 0.25  # less than the documents of the query's own language
+    for (asked, _), found in zip(queries, index.search_all(queries, 10)):
+        scores = sorted((-sum(search.term_weight(d[t], d.total(), 40.0) for t in asked.tolist() if t in d), i) for i, d in enumerate(terms))
+        assert [s for _, s in found] == pytest.approx([-s for s, _ in scores[:10]])
+        limit = found[4][1]
+        again = next(index.search_all([(asked, np.ones(len(asked)))], 10, [limit]))
+        assert [match for match in again if match[1] >= limit] == [match for match in found if match[1] >= limit]
+    nothing = no_docs.select("doc_id", "text")
+    some = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id bigint, text string")
+    for docs, asked in ((nothing, some), (some, nothing), (nothing, nothing)):
+        assert search.search(docs, asked.withColumnRenamed("doc_id", "query_id")).count() == 0
