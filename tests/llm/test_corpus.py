@@ -349,7 +349,7 @@ def test_search_skips_blocks_without_losing_matches(spark, no_docs, monkeypatch)
     index = search.ShardIndex(search.build_index(np.arange(len(texts)), texts), 40.0)
     queries = [(np.unique(search.terms_of(value)), np.ones(len(np.unique(search.terms_of(value))))) for value in texts[::9]]
     terms = [Counter(search.terms_of(value).tolist()) for value in texts]
-    visited = index._scores([index._known(*query) for query in queries], 10, np.zeros(len(queries)))
+    visited, _ = index._scores([index._known(*query) for query in queries], 10, np.zeros(len(queries)))
     assert (visited > 0).mean() < 0.25  # less than the documents of the query's own language
     for (asked, _), found in zip(queries, index.search_all(queries, 10)):
         scores = sorted((-sum(search.term_weight(d[t], d.total(), 40.0) for t in asked.tolist() if t in d), i) for i, d in enumerate(terms))
