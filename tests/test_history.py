@@ -78,3 +78,24 @@ def test_approx_describe_quartiles_are_values_within_rank_bound(spark, sf001):
         assert row["min"] == ex["min"] and row["max"] == ex["max"]
         for q in ("q25", "q50", "q75"):
             assert ex["min"] <= row[q] <= ex["max"]
+
+
+def test_equal_rows_share_a_digest(spark):
+    from txnrisk.operators.profile import row_digest
+
+    rows = spark.createDataFrame(
+        [(1, "a", 0.0), (1, "a", -0.0), (2, None, float("nan")), (2, None, float("nan")), (3, "a", None), (3, None, None), (4, 'a","d":1', 1.0)],
+        "n int, c string, d double")
+    found = rows.select("n", row_digest(rows, rows.columns).alias("digest")).distinct().groupBy("n").count().collect()
+    assert {r.n: r["count"] for r in found} == {1: 1, 2: 1, 3: 2, 4: 1}
+
+
+def test_quality_check_shuffles_no_whole_rows(spark, sf0001, monkeypatch):
+    """Rows of repeated ids are stored with their id and a digest only."""
+    from txnrisk.operators import profile
+
+    stored = []
+    joined = profile.salted_join
+    monkeypatch.setattr(profile, "salted_join", lambda big, *rest, **more: stored.append(big.columns) or joined(big, *rest, **more))
+    profile.quality_issues(spark.read.parquet(f"{sf0001}/txn_train.parquet"), "txn_train")
+    assert stored and all(len(columns) == 3 for columns in stored)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnrisk.functions.columns import date_epoch_seconds, epoch_seconds, parse_dob, parse_txn_time
@@ -218,15 +218,22 @@ ISSUE_REPEATED_ROW = "repeated_row"
 ISSUE_CONFLICTING_ID = "conflicting_id"
 
 
+def row_digest(table: DataFrame, columns: Sequence[str]) -> Column:
+    """SHA-256 of all columns; rows share it if they are equal as groups are: null, NaN and both zeros equal themselves."""
+    values = [(F.col(c) + F.lit(0.0)).alias(c) if _is_double(table, c) else F.col(c) for c in columns]
+    return F.unhex(F.sha2(F.to_json(F.struct(*values), {"ignoreNullFields": "false"}), 256))
+
+
 def quality_issues(table: DataFrame, table_name: str, salt_buckets: int = 16) -> DataFrame:
     """Rule violations of one history table: ``(table, row_index, issue)``.
 
     Row-local rules are plain filters. Repeats and conflicts need an id that
     occurs more than once, so ids are counted first and only the rows of repeated
-    ids are compared over all 22 columns. Joins back to the rows are salted: a row
-    copied many times is spread over ``salt_buckets`` tasks.
+    ids are compared. A digest stands for their 22 columns, so whole rows are never
+    shuffled. Joins back to the rows are salted: a row copied many times is spread
+    over ``salt_buckets`` tasks.
     """
-    cols = HISTORY_COLUMNS
+    version = ["trans_num", "_row"]
     local = table.select(
         "row_index",
         F.array(
@@ -239,14 +246,15 @@ def quality_issues(table: DataFrame, table_name: str, salt_buckets: int = 16) ->
 
     repeated_ids = table.groupBy("trans_num").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("trans_num")
     ensure_checkpoint_dir(table.sparkSession)
+    rows = table.select("row_index", "trans_num", row_digest(table, HISTORY_COLUMNS).alias("_row"))
     suspects = salted_join(
-        table, repeated_ids, ["trans_num"], "left_semi", salt_buckets, ["row_index"], null_safe=True).checkpoint()
-    versions = suspects.groupBy(*cols).agg(F.min("row_index").alias("_first"), F.count(F.lit(1)).alias("_n"))
+        rows, repeated_ids, ["trans_num"], "left_semi", salt_buckets, ["row_index"], null_safe=True).checkpoint()
+    versions = suspects.groupBy(*version).agg(F.min("row_index").alias("_first"), F.count(F.lit(1)).alias("_n"))
     repeated_versions = versions.where(F.col("_n") > 1)
     # Copies of one row share every column, trans_num included, so a heavily
     # copied row is one hot key in both joins below; both are salted.
     repeated = (
-        salted_join(suspects, repeated_versions, cols, "inner", salt_buckets, ["row_index"], null_safe=True)
+        salted_join(suspects, repeated_versions, version, "inner", salt_buckets, ["row_index"], null_safe=True)
         .where(F.col("row_index") > F.col("_first"))
         .select("row_index", F.lit(ISSUE_REPEATED_ROW).alias("issue"))
     )
