@@ -190,3 +190,15 @@ def test_live_dashboard_equals_batch_figures(spark, sf001):
 def test_an_empty_store_has_a_total(spark):
     empty = spark.createDataFrame([], STORE_SCHEMA)
     assert [tuple(r) for r in live_figures(empty).collect()] == [("total", "all", 0, 0, 0.0, 0.0)]
+
+
+def test_outputs_of_a_batch_are_written_side_by_side(spark):
+    """Each job waits for the other, so one after the other they would never end."""
+    import threading
+
+    from txnrisk.streaming.scoring import side_by_side
+
+    both = threading.Barrier(2, timeout=30)
+    with side_by_side(spark) as start:
+        jobs = [start(both.wait) for _ in range(2)]
+    assert sorted(job.result() for job in jobs) == [0, 1]
