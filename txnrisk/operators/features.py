@@ -32,6 +32,8 @@ DERIVED_FEATURES = ["trans_date", "hour", "day_of_week", "month", "age", "distan
 FEATURE_COLUMNS = RAW_FEATURES + DERIVED_FEATURES
 # The assembler reads imputed copies, so the raw fields of a scored row stay as they were.
 MODEL_INPUTS = [f"f_{c}" for c in FEATURE_COLUMNS]
+# All but the last, the amount against its category's mean, follow from the row itself.
+OWN_INPUTS = MODEL_INPUTS[:-1]
 LABEL = "is_fraud"
 WEIGHT = "class_weight"
 
@@ -78,21 +80,35 @@ def derive_features(df: DataFrame, means: DataFrame, group_col: str = "category"
     it; adaptive execution picks the join by its size. With ``impute``
     the model inputs ``f_<feature>`` are added as doubles, derived from numbers in
     which null and NaN are 0 already, as live scoring fills them; a feature that is
-    missing even so is 0. The feature columns themselves keep their nulls.
+    missing even so is 0. The feature columns themselves keep their nulls. Rows that
+    have the inputs of ``with_own_inputs`` already keep them.
     """
     joined = df.join(means, F.col(group_col).cast("string") == F.col("_g").cast("string"), "left")
-    ratio = ratio_to_mean(F.col("amt").cast("double"), F.col("_mean"))
-    out = with_time_and_place(joined).withColumn("amt_vs_category_avg", ratio)
+    if not impute:
+        joined = with_time_and_place(joined)
+    elif not set(OWN_INPUTS) <= set(df.columns):
+        joined = with_own_inputs(joined)
+    out = joined.withColumn("amt_vs_category_avg", ratio_to_mean(F.col("amt").cast("double"), F.col("_mean")))
     if impute:
-        filled = lambda c: F.coalesce(F.nanvl(F.col(c).cast("double"), F.lit(0.0)), F.lit(0.0))
-        inputs = {f: filled(c) for f, c in zip(MODEL_INPUTS, FEATURE_COLUMNS)}
-        of = dict(zip(FEATURE_COLUMNS, MODEL_INPUTS))
-        inputs[of["distance"]] = haversine_km(*map(filled, ("lat", "long", "merch_lat", "merch_long")))
-        inputs[of["amt_vs_category_avg"]] = ratio_to_mean(filled("amt"), F.col("_mean"))
-        out = out.withColumns(inputs)
+        out = out.withColumn(MODEL_INPUTS[-1], ratio_to_mean(_filled("amt"), F.col("_mean")))
     return out.drop("_g", "_mean")
 
 
+def _filled(c: str) -> Column:
+    return F.coalesce(F.nanvl(F.col(c).cast("double"), F.lit(0.0)), F.lit(0.0))
+
+
+def with_own_inputs(df: DataFrame) -> DataFrame:
+    """Add the model inputs that don't depend on other rows, with missing values as 0.
+
+    Models that are fitted or tried on the same rows again and again take them from here.
+    """
+    out = with_time_and_place(df)
+    inputs = {f: _filled(c) for f, c in zip(OWN_INPUTS, FEATURE_COLUMNS)}
+    inputs["f_distance"] = haversine_km(*map(_filled, ("lat", "long", "merch_lat", "merch_long")))
+    return out.withColumns(inputs)
+
+
 class _FeatureParams(Params):
     groupCol = Param(Params._dummy(), "groupCol", "column whose groups normalise the amount",
                      typeConverter=TypeConverters.toString)
@@ -141,8 +157,9 @@ class TransactionFeaturesModel(Model, _FeatureParams, DefaultParamsReadable, Def
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         means = dataset.sparkSession.createDataFrame(list(self.means().items()), "_g string, _mean double")
+        # The means are part of the model. Without the hint all rows would be shuffled by group to join them.
         return derive_features(
-            dataset, means, self.getOrDefault(self.groupCol), self.getOrDefault(self.impute)
+            dataset, F.broadcast(means), self.getOrDefault(self.groupCol), self.getOrDefault(self.impute)
         )
 
 
