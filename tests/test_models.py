@@ -77,3 +77,22 @@ def test_reasons_add_up_to_the_score(spark, sf001):
         assert [(-r.contribution, r.feature) for r in rows] == sorted((-r.contribution, r.feature) for r in rows)
         assert abs(rows[0].base + sum(r.contribution for r in rows) - rows[0].raw_score) < 1e-9
         assert abs(1 / (1 + math.exp(-2 * rows[0].raw_score)) - flagged[key]) < 1e-9 and rows[0].probability == flagged[key]
+
+
+def test_rows_are_not_shuffled_to_derive_features(spark, sf0001):
+    """Each row meets its category's mean where it is; a shuffle would put a frequent category into one task."""
+    from txnrisk.operators.features import TransactionFeatures
+
+    history = spark.read.parquet(f"{sf0001}/txn_train.parquet")
+    plan = TransactionFeatures(groupCol="category", impute=True).fit(history).transform(history)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
+def test_large_partitions_are_dealt_out_before_fitting(spark, monkeypatch):
+    from txnrisk.operators import models as M
+
+    monkeypatch.setattr(M, "ROWS_PER_TASK", 100)
+    rows = M.spread(spark.range(1_000).coalesce(1), 1_000)
+    sizes = [r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 1_000 and max(sizes) < 250
+    assert M.spread(spark.range(50).coalesce(1), 50).rdd.getNumPartitions() == 1

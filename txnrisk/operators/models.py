@@ -1,6 +1,6 @@
 """Class-weighted MLlib classifiers on the transaction features.
 
-Each model is a ``Pipeline`` of the feature stage (fitted group means), a
+Each model is a pipeline of the feature stage (fitted group means), a
 ``VectorAssembler`` and a classifier, trained on the hash-split training
 part with class weights N / (2·n_c). Fitted pipelines are saved under their
 short names (``GBT``, ``RF``, ``LR``) in one model folder shared by training
@@ -11,9 +11,12 @@ a model.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from typing import NamedTuple
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark import StorageLevel
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -35,6 +38,9 @@ from txnrisk.sources.workspace import read_text, replace_text, run_stamp
 # Short model names, their display names in metrics, and their settings.
 MODEL_NAMES = {"RF": "RandomForest", "LR": "LogisticRegression", "GBT": "GBTClassifier"}
 
+#: Rows that one task reads at once while a model is fitted.
+ROWS_PER_TASK = 250_000
+
 
 def classifier(name: str):
     if name == "RF":
@@ -63,33 +69,52 @@ def check_model_names(names: Iterable[str]) -> list[str]:
     return names
 
 
-def pipeline(name: str) -> Pipeline:
-    return Pipeline(
-        stages=[
-            TransactionFeatures(groupCol="category", impute=True),
-            VectorAssembler(inputCols=MODEL_INPUTS, outputCol="features", handleInvalid="keep"),
-            classifier(name),
-        ]
-    )
-
-
 def split_history(history: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Labelled rows split 80/20 by the hash of ``trans_num``."""
     labelled = with_split(history.where(F.col(LABEL).isNotNull()))
     return labelled.where(F.col("split") == "train"), labelled.where(F.col("split") == "test")
 
 
-def weighted_training_part(train: DataFrame) -> tuple[DataFrame, dict[int, float]]:
-    """The training part with a class-weight column; fails clearly if a class is absent."""
-    weights = class_weights(class_counts(train))
-    return with_class_weight(train, weights), weights
+class Prepared(NamedTuple):
+    """Training rows as vectors with label and weight, and the fitted stages that made the vectors."""
+
+    stages: list[Transformer]
+    rows: DataFrame
+    n_rows: int
+
+
+def spread(rows: DataFrame, n_rows: int) -> DataFrame:
+    """Deal rows out so that no partition holds many more than ``ROWS_PER_TASK``; smaller ones stay as they are."""
+    needed = -(-n_rows // ROWS_PER_TASK)
+    if needed <= rows.rdd.getNumPartitions():
+        return rows
+    return rows.withColumn("_at", F.monotonically_increasing_id()).repartition(needed, "_at").drop("_at")
+
+
+@contextmanager
+def prepared(train: DataFrame) -> Iterator[Prepared]:
+    """Class-weighted training rows, held while models are fitted; fails clearly if a class is absent.
+
+    Learners read their input several times, so features are derived once for all of them.
+    """
+    counts = class_counts(train)
+    weighted = with_class_weight(train, class_weights(counts))
+    features = TransactionFeatures(groupCol="category", impute=True).fit(weighted)
+    vectors = VectorAssembler(inputCols=MODEL_INPUTS, outputCol="features", handleInvalid="keep")
+    rows = vectors.transform(features.transform(weighted)).select("features", LABEL, WEIGHT)
+    n_rows = sum(counts.values())
+    rows = spread(rows, n_rows).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield Prepared([features, vectors], rows, n_rows)
+    finally:
+        rows.unpersist()
 
 
-def fit(name: str, weighted_train: DataFrame, **settings) -> PipelineModel:
+def fit(name: str, train: Prepared, **settings) -> PipelineModel:
     """Fit the named model; ``settings`` replace those of its classifier, such as ``maxDepth``."""
-    stages = pipeline(name)
-    learner = stages.getStages()[-1]
-    return stages.fit(weighted_train, {learner.getParam(key): value for key, value in settings.items()})
+    learner = classifier(name)
+    model = learner.fit(train.rows, {learner.getParam(key): value for key, value in settings.items()})
+    return PipelineModel([*train.stages, model])
 
 
 def model_path(model_dir: str, name: str) -> str:

@@ -9,12 +9,10 @@ deployment instead of being refitted.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
 from datetime import datetime, timezone
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,23 +71,11 @@ class Trained(NamedTuple):
     held_out: DataFrame
 
 
-@contextmanager
-def weighted_rows(train: DataFrame) -> Iterator[DataFrame]:
-    """The class-weighted rows with the columns that models use, held while they are fitted."""
-    weighted, _ = M.weighted_training_part(train)
-    used = {*FE.RAW_FEATURES, "trans_date_trans_time", "dob", "category", FE.LABEL, FE.WEIGHT}
-    weighted = weighted.select(*used).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        yield weighted
-    finally:
-        weighted.unpersist()
-
-
 def _fit(names: Iterable[str], train: DataFrame) -> Iterator[tuple[str, PipelineModel]]:
     """Fit each model on the same class-weighted rows."""
-    with weighted_rows(train) as weighted:
+    with M.prepared(train) as rows:
         for name in names:
-            yield name, M.fit(name, weighted)
+            yield name, M.fit(name, rows)
 
 
 def _train(spark: SparkSession, root: str, names: Iterable[str]) -> dict[str, Trained]:
