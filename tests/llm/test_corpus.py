@@ -341,6 +341,18 @@ def test_search_asks_for_every_word_of_a_long_text(spark, sf0001, monkeypatch):
         assert [i for i, _ in found[query]] == [i for _, i in scores[:10]]
 
 
+def test_search_scores_no_more_copies_than_it_returns(monkeypatch):
+    texts = ["an often copied text"] * 300 + ["an often changed text", None, None]
+    ids = np.arange(len(texts))[::-1].copy()
+    index = search.ShardIndex(search.build_index(ids, texts), 4.0)
+    scored, exact = [], search.ShardIndex._exact
+    monkeypatch.setattr(search.ShardIndex, "_exact", lambda self, at, idfs, docs: scored.append(len(docs)) or exact(self, at, idfs, docs))
+    asked = np.unique(search.terms_of(texts[0]))
+    found = index.search(asked, np.ones(len(asked)), 10)
+    assert [doc for doc, _ in found] == sorted(ids[:300])[:10] and len({score for _, score in found}) == 1
+    assert scored == [10]
+
+
 def test_search_skips_blocks_without_losing_matches(spark, no_docs, monkeypatch):
     monkeypatch.setattr(search, "BLOCK", 4)
     rng = random.Random(5)
