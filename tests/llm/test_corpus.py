@@ -353,6 +353,17 @@ def test_search_scores_no_more_copies_than_it_returns(monkeypatch):
     assert scored == [10]
 
 
+def test_search_knows_the_least_score_that_matters_from_the_first_shards(spark):
+    texts = spark.createDataFrame([(i, f"shared word{i}") for i in range(12)], "doc bigint, text string")
+    frequencies = search._document_frequencies(search.index_documents(texts, 1))
+    asked = search.asked_terms(texts.withColumnRenamed("doc", "query"), frequencies, 12, 5)
+    found = spark.createDataFrame([(1, 7, 3.0), (1, 8, 5.0), (1, 9, 4.0), (2, 7, 6.0)], "query bigint, doc bigint, score double")
+    least = {}
+    for row in search.with_limits(asked, found, 5, 2).collect():
+        least |= zip(np.frombuffer(row.queries, np.int64).tolist(), np.frombuffer(row.least).tolist())
+    assert least == {i: 4.0 if i == 1 else 0.0 for i in range(12)}
+
+
 def test_search_skips_blocks_without_losing_matches(spark, no_docs, monkeypatch):
     monkeypatch.setattr(search, "BLOCK", 4)
     rng = random.Random(5)
